@@ -47,10 +47,11 @@ def order_funnel(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return conversion_rates(funnel_counts(orders, customers))
 
 
-def order_funnel_approx(orders: DataFrame, customers: DataFrame, rsd: float = 0.004) -> DataFrame:
+def order_funnel_approx(orders: DataFrame, customers: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """The funnel with HyperLogLog++ distinct counts: one pass per table, no shuffle of keys.
 
-    With ``rsd = 0.004`` a 2% miss is five standard errors away.
+    ``rsd = 0.0075`` gives 2**15 registers (a standard error of 0.57%), so a
+    2% miss is three and a half standard errors away.
     """
     cust = customers.agg(F.approx_count_distinct("customer_id", rsd).alias("total_customers"))
     ords = orders.agg(

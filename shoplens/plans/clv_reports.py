@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import clv as clv_ops
-from shoplens.operators import correlation, distributions, quantiles, segments
+from shoplens.operators import correlation, distributions, marketplace, quantiles, segments
 from shoplens.plans.inputs import Exports
 from shoplens.plans.session import materialize
 from shoplens.sources.files import csv_export
@@ -109,3 +109,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def clv_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     clv = all_orders_clv_table(spark, data_dir, keep=False)
     return correlation.correlation_ranking(clv, "clv", clv_ops.NUMERIC_CLV_COLUMNS)
+
+
+def review_score_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = Exports(spark, data_dir)
+    return marketplace.review_score_by_segment(ex.orders, ex["order_reviews"], clv_segments(spark, data_dir))

@@ -20,7 +20,7 @@ def _t(col: str) -> str:
 
 _ITEM_TOTALS = """
 item_totals AS (
-  SELECT order_id, sum(price::DECIMAL(28,6)) AS revenue, count(*) AS item_count
+  SELECT order_id, coalesce(sum(price::DECIMAL(28,6)), 0) AS revenue, count(*) AS item_count
   FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id
 )"""
 
@@ -228,3 +228,213 @@ CLV_DRIVERS_SQL = (
     + "\nUNION ALL\n".join(f"SELECT '{a}' AS feature, ({_corr('clv', a)})::DOUBLE AS corr FROM clv" for a in _NUMERIC)
     + "\n)\nSELECT row_number() OVER (ORDER BY corr DESC NULLS LAST, feature)::INTEGER AS rank, feature, corr FROM c"
 )
+
+_DISTINCT_ITEMS = "items AS (SELECT DISTINCT * FROM order_items)"
+
+ORDER_REVENUE_SQL = f"""WITH {_ITEM_TOTALS.strip()}
+SELECT order_id, revenue::DOUBLE AS order_revenue, item_count FROM item_totals"""
+
+ORDERS_WITH_REVENUE_SQL = f"""WITH {_ITEM_TOTALS.strip()}
+SELECT o.order_id, o.customer_id, t.revenue::DOUBLE AS order_revenue
+FROM (SELECT DISTINCT order_id, customer_id FROM shop_orders) o JOIN item_totals t USING (order_id)"""
+
+CUSTOMER_REVENUE_SQL = f"""WITH {_ITEM_TOTALS.strip()}
+SELECT o.customer_id, sum(t.revenue)::DOUBLE AS total_revenue, count(*) AS orders_with_items
+FROM (SELECT DISTINCT order_id, customer_id FROM shop_orders) o JOIN item_totals t USING (order_id)
+GROUP BY o.customer_id"""
+
+ORDER_COUNT_PER_CUSTOMER_SQL = """SELECT customer_id, count(DISTINCT order_id) AS order_count FROM shop_orders GROUP BY 1"""
+
+DELIVERED_ORDER_LINES_SQL = """SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+       o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+       i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price, i.freight_value,
+       c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state
+FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id JOIN customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered'"""
+
+ORDER_LINES_SQL = DELIVERED_ORDER_LINES_SQL.replace("\nWHERE o.order_status = 'delivered'", "")
+
+DELIVERED_ORDER_COUNT_SQL = f"""WITH lines AS ({DELIVERED_ORDER_LINES_SQL})
+SELECT customer_id, count(DISTINCT order_id) AS order_count FROM lines GROUP BY 1"""
+
+PREVIEW_DELIVERED_LINES_SQL = f"""WITH lines AS ({DELIVERED_ORDER_LINES_SQL})
+SELECT row_number() OVER (ORDER BY order_id NULLS FIRST, order_item_id NULLS FIRST, product_id NULLS FIRST,
+         seller_id NULLS FIRST, price NULLS FIRST, freight_value NULLS FIRST, shipping_limit_date NULLS FIRST,
+         customer_id NULLS FIRST)::INTEGER AS position,
+       order_id, order_item_id, customer_id, price, freight_value
+FROM lines
+ORDER BY position LIMIT 5"""
+
+PURCHASE_SPAN_SQL = f"""WITH s AS (
+  SELECT customer_id, min({_t('order_purchase_timestamp')}) AS first_purchase,
+         max({_t('order_purchase_timestamp')}) AS last_purchase
+  FROM shop_orders GROUP BY 1
+)
+SELECT customer_id, first_purchase, last_purchase, date_sub('day', first_purchase, last_purchase) AS active_days,
+       (CASE WHEN date_sub('day', first_purchase, last_purchase) = 0 THEN 1
+             ELSE date_sub('day', first_purchase, last_purchase) END)::DOUBLE / 365.0 AS active_years
+FROM s"""
+
+DELIVERED_ORDERS_SQL = "SELECT * FROM shop_orders WHERE order_status = 'delivered'"
+
+VALID_STATUS_ORDERS_SQL = "SELECT * FROM shop_orders WHERE order_status IN ('delivered', 'shipped')"
+
+DISTINCT_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM order_items"
+
+_RATES = """
+  {num}::DOUBLE / NULLIF({den}, 0) * 100"""
+
+ORDER_FUNNEL_SQL = """WITH c AS (
+  SELECT (SELECT count(DISTINCT customer_id) FROM customers) AS total_customers,
+         (SELECT count(DISTINCT order_id) FROM shop_orders) AS total_orders,
+         (SELECT count(DISTINCT order_id) FROM shop_orders WHERE order_status = 'delivered') AS delivered_orders
+)
+SELECT total_customers, total_orders, delivered_orders,
+       total_orders::DOUBLE / NULLIF(total_customers, 0) * 100 AS order_rate,
+       delivered_orders::DOUBLE / NULLIF(total_orders, 0) * 100 AS delivery_rate
+FROM c"""
+
+ORDER_FUNNEL_BY_STATE_SQL = """WITH st AS (
+  SELECT DISTINCT customer_id, customer_state FROM customers WHERE customer_state IS NOT NULL
+),
+cust AS (SELECT customer_state, count(DISTINCT customer_id) AS customers FROM st GROUP BY 1),
+flags AS (SELECT order_id, bool_or(coalesce(order_status = 'delivered', false)) AS delivered FROM shop_orders GROUP BY 1),
+ords AS (
+  SELECT st.customer_state, count(DISTINCT o.order_id) AS orders,
+         count(DISTINCT o.order_id) FILTER (WHERE f.delivered) AS delivered
+  FROM (SELECT DISTINCT order_id, customer_id FROM shop_orders) o
+  JOIN st USING (customer_id) JOIN flags f USING (order_id)
+  GROUP BY 1
+)
+SELECT customer_state, customers, coalesce(orders, 0) AS orders, coalesce(delivered, 0) AS delivered,
+       coalesce(orders, 0)::DOUBLE / NULLIF(customers, 0) * 100 AS order_rate,
+       coalesce(delivered, 0)::DOUBLE / NULLIF(coalesce(orders, 0), 0) * 100 AS delivery_rate
+FROM cust LEFT JOIN ords USING (customer_state)"""
+
+_ORDER_DAYS = f"""
+od AS (
+  SELECT order_id, min({_t('order_purchase_timestamp')}) AS ts,
+         bool_or(coalesce(order_status = 'delivered', false)) AS delivered
+  FROM shop_orders GROUP BY 1 HAVING min({_t('order_purchase_timestamp')}) IS NOT NULL
+)"""
+
+MONTHLY_ORDERS_REVENUE_SQL = f"""WITH {_ORDER_DAYS.strip()},{_ITEM_TOTALS}
+SELECT date_trunc('month', ts)::DATE AS month, count(*) AS orders, count(*) FILTER (WHERE delivered) AS delivered,
+       coalesce(sum(revenue), 0)::DOUBLE AS revenue
+FROM od LEFT JOIN item_totals USING (order_id) GROUP BY 1"""
+
+DAILY_REVENUE_SQL = f"""WITH {_ORDER_DAYS.strip()},{_ITEM_TOTALS}
+SELECT ts::DATE AS day, count(*) AS orders, coalesce(sum(item_count), 0)::BIGINT AS items,
+       coalesce(sum(revenue), 0)::DOUBLE AS revenue
+FROM od LEFT JOIN item_totals USING (order_id) GROUP BY 1"""
+
+CATEGORY_REVENUE_SQL = f"""WITH {_DISTINCT_ITEMS},
+cats AS (
+  SELECT p.product_id, coalesce(n.product_category_name_english, p.product_category_name) AS category
+  FROM products p LEFT JOIN category_names n USING (product_category_name)
+),
+per AS (
+  SELECT category, coalesce(sum(price::DECIMAL(28,6)), 0)::DOUBLE AS revenue,
+         coalesce(sum(freight_value::DECIMAL(28,6)), 0)::DOUBLE AS freight,
+         count(*) AS items, count(DISTINCT order_id) AS orders
+  FROM items JOIN cats USING (product_id) GROUP BY category
+)
+SELECT *, row_number() OVER (ORDER BY revenue DESC, category NULLS LAST)::INTEGER AS rank FROM per"""
+
+SELLER_REVENUE_RANKING_SQL = f"""WITH {_DISTINCT_ITEMS},
+per AS (
+  SELECT seller_id, coalesce(sum(price::DECIMAL(28,6)), 0) AS rev, count(*) AS items, count(DISTINCT order_id) AS orders
+  FROM items GROUP BY seller_id
+)
+SELECT per.seller_id, s.seller_state, rev::DOUBLE AS revenue, items, orders,
+       rev::DOUBLE / NULLIF((SELECT sum(rev) FROM per)::DOUBLE, 0) AS share,
+       row_number() OVER (ORDER BY rev::DOUBLE DESC, per.seller_id)::INTEGER AS rank
+FROM per LEFT JOIN sellers s USING (seller_id)"""
+
+PAYMENT_RECONCILIATION_SQL = """WITH
+p AS (
+  SELECT order_id, coalesce(sum(payment_value::DECIMAL(28,6)), 0) AS paid, count(*) AS payments
+  FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1
+),
+b AS (
+  SELECT order_id, coalesce(sum(price::DECIMAL(28,6)), 0) + coalesce(sum(freight_value::DECIMAL(28,6)), 0) AS billed
+  FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1
+)
+SELECT coalesce(p.order_id, b.order_id) AS order_id,
+       coalesce(paid, 0)::DOUBLE AS paid, coalesce(billed, 0)::DOUBLE AS billed,
+       (coalesce(paid, 0) - coalesce(billed, 0))::DOUBLE AS difference,
+       coalesce(payments, 0) AS payments,
+       CASE WHEN b.order_id IS NULL THEN 'no_items' WHEN p.order_id IS NULL THEN 'no_payment'
+            WHEN abs(coalesce(paid, 0) - coalesce(billed, 0)) <= 0.01 THEN 'match' ELSE 'mismatch' END AS status
+FROM p FULL OUTER JOIN b ON p.order_id = b.order_id"""
+
+REVIEW_SCORE_BY_SEGMENT_SQL = f"""WITH {CLV_ALL_ORDERS_CTE},{_SEGMENTS}
+SELECT s.clv_segment, count(*) AS reviews, avg(r.review_score) AS avg_score,
+       avg(CASE WHEN r.review_score <= 2 THEN 1.0 ELSE 0.0 END)::DOUBLE AS low_share
+FROM order_reviews r
+JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders) o USING (order_id)
+JOIN segs s USING (customer_id)
+WHERE r.review_score IS NOT NULL
+GROUP BY s.clv_segment"""
+
+DELIVERY_DELAY_BY_STATE_SQL = f"""WITH d AS (
+  SELECT DISTINCT * FROM shop_orders WHERE order_status = 'delivered'
+),
+t AS (
+  SELECT customer_id, {_t('order_delivered_customer_date')} AS dd, {_t('order_estimated_delivery_date')} AS ed FROM d
+),
+st AS (SELECT DISTINCT customer_id, customer_state FROM customers WHERE customer_state IS NOT NULL)
+SELECT customer_state, count(*) AS orders, avg(date_sub('day', ed, dd)) AS avg_delay_days,
+       avg(CASE WHEN dd > ed THEN 1.0 ELSE 0.0 END)::DOUBLE AS late_share
+FROM t JOIN st USING (customer_id) WHERE dd IS NOT NULL AND ed IS NOT NULL GROUP BY 1"""
+
+ORDERS_TYPED_SQL = f"""SELECT order_id, customer_id, order_status,
+       {_t('order_purchase_timestamp')} AS order_purchase_timestamp,
+       {_t('order_approved_at')} AS order_approved_at,
+       {_t('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+       {_t('order_delivered_customer_date')} AS order_delivered_customer_date,
+       {_t('order_estimated_delivery_date')} AS order_estimated_delivery_date
+FROM shop_orders"""
+
+_ORDER_COLS = [
+    "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+    "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
+]
+
+ORDER_NULL_COUNTS_SQL = f"WITH typed AS ({ORDERS_TYPED_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM typed" for c in _ORDER_COLS
+)
+
+ORDER_VALIDATION_SQL = f"""WITH known AS (SELECT DISTINCT customer_id FROM customers)
+SELECT o.order_id, o.customer_id, o.order_purchase_timestamp,
+       len(r) = 0 AS valid, r AS reasons
+FROM (
+  SELECT o.*, list_filter([
+      CASE WHEN {_t('o.order_purchase_timestamp')} IS NULL THEN 'bad_purchase_time' END,
+      CASE WHEN k.customer_id IS NULL THEN 'unknown_customer' END,
+      CASE WHEN o.order_status IS NULL THEN 'missing_status' END], lambda x: x IS NOT NULL) AS r
+  FROM shop_orders o LEFT JOIN known k ON o.customer_id = k.customer_id
+) o"""
+
+CLEAN_TABLES_SQL = f"""WITH typed AS ({ORDERS_TYPED_SQL})
+SELECT DISTINCT * FROM typed
+WHERE order_purchase_timestamp IS NOT NULL AND order_status IN ('delivered', 'shipped')"""
+
+TABLE_PROFILE_SQL = """SELECT 'shop_orders' AS table_name, count(*) AS row_count, 8 AS column_count,
+       ['order_id', 'customer_id', 'order_status', 'order_purchase_timestamp', 'order_approved_at',
+        'order_delivered_carrier_date', 'order_delivered_customer_date', 'order_estimated_delivery_date'] AS column_names
+FROM shop_orders
+UNION ALL
+SELECT 'order_items', count(*), 7,
+       ['order_id', 'order_item_id', 'product_id', 'seller_id', 'shipping_limit_date', 'price', 'freight_value']
+FROM order_items
+UNION ALL
+SELECT 'customers', count(*), 5,
+       ['customer_id', 'customer_unique_id', 'customer_zip_code_prefix', 'customer_city', 'customer_state']
+FROM customers"""
+
+SEGMENT_LABEL_CODES_SQL = f"""WITH {CLV_ALL_ORDERS_CTE},{_SEGMENTS}
+SELECT customer_id, clv_segment, (dense_rank() OVER (ORDER BY clv_segment) - 1)::INTEGER AS label_code FROM segs"""
+
+CLV_TRAIN_TEST_SPLIT_SQL = f"""WITH {CLV_ALL_ORDERS_CTE}
+SELECT customer_id, ('0x' || substr(md5('42:' || customer_id), 1, 8))::UBIGINT % 100 < 30 AS is_test FROM clv"""
