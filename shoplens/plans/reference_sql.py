@@ -438,3 +438,5 @@ SELECT customer_id, clv_segment, (dense_rank() OVER (ORDER BY clv_segment) - 1):
 
 CLV_TRAIN_TEST_SPLIT_SQL = f"""WITH {CLV_ALL_ORDERS_CTE}
 SELECT customer_id, ('0x' || substr(md5('42:' || customer_id), 1, 8))::UBIGINT % 100 < 30 AS is_test FROM clv"""
+
+ORDER_DEDUP_SQL = "SELECT DISTINCT * FROM shop_orders"
