@@ -92,9 +92,9 @@ def daily_revenue_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataF
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a written folder exists (its commit marker can be listed)."""
+    """Whether a folder of written Parquet files exists."""
     try:
-        spark.read.text(f"{folder}/_SUCCESS")
+        spark.read.parquet(folder)
         return True
     except Exception:  # a missing path is reported as an analysis error
         return False
