@@ -16,8 +16,8 @@ def stream_files(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder`` (optionally only those matching ``file_glob``)."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the Parquet files arriving anywhere under ``folder`` (optionally only those matching ``file_glob``)."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

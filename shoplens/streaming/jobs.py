@@ -120,7 +120,14 @@ def clv_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataFrame:
     if _exists(spark, f"{state}/clv_log"):
         stored = current_clv(spark, state)
         version = spark.read.parquet(f"{state}/clv_log").agg(F.max("version")).first()[0] + 1
-    changed = fresh if stored is None else fresh.join(stored, clv_ops.CLV_COLUMNS, "left_anti")
+    if stored is None:
+        changed = fresh
+    else:
+        same = [fresh[c].eqNullSafe(stored[c]) for c in clv_ops.CLV_COLUMNS[1:]]
+        cond = fresh["customer_id"] == stored["customer_id"]
+        for c in same:
+            cond = cond & c
+        changed = fresh.join(stored, cond, "left_anti")
     changed.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(f"{state}/clv_log")
     return current_clv(spark, state)
 
