@@ -82,6 +82,12 @@ def monthly_orders_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketplace.monthly_orders_revenue(ex.orders, ex.items)
 
 
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, item lines and item revenue per purchase day (the batch view of the daily revenue stream)."""
+    ex = Exports(spark, data_dir)
+    return marketplace.daily_revenue(ex.orders, ex.items)
+
+
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = Exports(spark, data_dir)
     return marketplace.category_revenue(ex.items, ex["products"], ex["category_names"])

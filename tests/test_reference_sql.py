@@ -51,6 +51,7 @@ CASES = {
     "order_funnel": (order_reports.order_funnel, ref.ORDER_FUNNEL_SQL),
     "order_funnel_by_state": (order_reports.order_funnel_by_state, ref.ORDER_FUNNEL_BY_STATE_SQL),
     "monthly_orders_revenue": (order_reports.monthly_orders_revenue, ref.MONTHLY_ORDERS_REVENUE_SQL),
+    "daily_revenue": (order_reports.daily_revenue, ref.DAILY_REVENUE_SQL),
     "category_revenue": (order_reports.category_revenue, ref.CATEGORY_REVENUE_SQL),
     "seller_revenue_ranking": (order_reports.seller_revenue_ranking, ref.SELLER_REVENUE_RANKING_SQL),
     "payment_reconciliation": (order_reports.payment_reconciliation, ref.PAYMENT_RECONCILIATION_SQL),
