@@ -39,33 +39,36 @@ CLV_COLUMNS = [
 NUMERIC_CLV_COLUMNS = CLV_COLUMNS[1:]
 
 
-def value_metrics(
-    order_rows: DataFrame,
-    key: str,
-    extra_aggs: list | None = None,
-    lifespan_years: float = LIFESPAN_YEARS,
-    gross_margin: float = GROSS_MARGIN,
-) -> DataFrame:
-    """Groups order rows by ``key`` into the CLV columns.
+def customer_partials(order_rows: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Per ``key``: revenue (decimal), order count, first and last purchase time, and whether any order has items.
 
     ``order_rows`` has one row per order with ``purchase_ts``, ``revenue``
-    (decimal, null when the order has no items) and ``has_items``.  Keys
-    without any order that has items are left out.
+    (decimal, null when the order has no items) and ``has_items``.  Every
+    aggregate is decomposable, so each task pre-aggregates its rows and a
+    customer holding a third of all orders still sends one row per task.
     """
-    grouped = order_rows.groupBy(key).agg(
+    return order_rows.groupBy(key).agg(
         F.sum("revenue").alias("_revenue"),
         F.count(F.lit(1)).alias("order_count"),
         F.min("purchase_ts").alias("_first"),
         F.max("purchase_ts").alias("_last"),
         F.max("has_items").alias("_has_items"),
-        *(extra_aggs or []),
     )
+
+
+def finish_metrics(
+    partials: DataFrame,
+    key: str,
+    extra: tuple[str, ...] = (),
+    lifespan_years: float = LIFESPAN_YEARS,
+    gross_margin: float = GROSS_MARGIN,
+) -> DataFrame:
+    """Turns per-key partials into the CLV columns; keys without an order that has items are left out."""
     total = F.coalesce(F.col("_revenue"), F.lit(0)).cast("double")
     aov = avg_order_value(total, "order_count")
     years = active_years(active_days("_first", "_last"))
     freq = purchase_frequency("order_count", years)
-    extra = [a for a in grouped.columns if a not in (key, "_revenue", "order_count", "_first", "_last", "_has_items")]
-    return grouped.where("_has_items").select(
+    return partials.where("_has_items").select(
         key,
         *extra,
         total.alias("total_revenue"),
@@ -93,10 +96,12 @@ def clv_all_orders(
 
     ``order_count`` counts every order, with or without items; the active span
     runs over every order's purchase time.  Customers need at least one order
-    with an item line.
+    with an item line.  Orders are reduced to one row per customer before the
+    semi join with the customer table, so the join never sees a hot customer's
+    orders one by one.
     """
-    rows = known_customers(_orders_with_totals(orders, items, "left"), customers)
-    return value_metrics(rows, "customer_id", lifespan_years=lifespan_years, gross_margin=gross_margin)
+    partials = customer_partials(_orders_with_totals(orders, items, "left"))
+    return finish_metrics(known_customers(partials, customers), "customer_id", (), lifespan_years, gross_margin)
 
 
 def clv_delivered(
@@ -109,8 +114,9 @@ def clv_delivered(
     """CLV per known customer over delivered orders that have item lines only."""
     delivered = order_heads(orders).where("delivered")
     totals = order_totals(items).select("order_id", "revenue")
-    rows = known_customers(delivered.join(totals, "order_id"), customers).withColumn("has_items", F.lit(True))
-    return value_metrics(rows, "customer_id", lifespan_years=lifespan_years, gross_margin=gross_margin)
+    rows = delivered.join(totals, "order_id").withColumn("has_items", F.lit(True))
+    partials = customer_partials(rows)
+    return finish_metrics(known_customers(partials, customers), "customer_id", (), lifespan_years, gross_margin)
 
 
 def customer_rows(customers: DataFrame) -> DataFrame:
@@ -125,16 +131,23 @@ def clv_by_person(
     lifespan_years: float = LIFESPAN_YEARS,
     gross_margin: float = GROSS_MARGIN,
 ) -> DataFrame:
-    """CLV per person (``customer_unique_id``), merging every customer id the person holds."""
+    """CLV per person (``customer_unique_id``), merging every customer id the person holds.
+
+    Orders are first reduced to per-customer partials; those are mapped to
+    persons and combined, so the customer-to-person join runs on one row per
+    customer.
+    """
     people = customer_rows(customers).select("customer_id", "customer_unique_id")
-    rows = _orders_with_totals(orders, items, "left").join(people, "customer_id")
-    metrics = value_metrics(
-        rows,
-        "customer_unique_id",
-        extra_aggs=[F.count_distinct("customer_id").alias("customer_ids")],
-        lifespan_years=lifespan_years,
-        gross_margin=gross_margin,
+    per_customer = customer_partials(_orders_with_totals(orders, items, "left")).join(people, "customer_id")
+    per_person = per_customer.groupBy("customer_unique_id").agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("order_count").alias("order_count"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.max("_has_items").alias("_has_items"),
+        F.count(F.lit(1)).alias("customer_ids"),
     )
+    metrics = finish_metrics(per_person, "customer_unique_id", ("customer_ids",), lifespan_years, gross_margin)
     return metrics.select("customer_unique_id", "customer_ids", *NUMERIC_CLV_COLUMNS)
 
 

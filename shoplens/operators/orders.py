@@ -41,10 +41,9 @@ def order_heads(orders: DataFrame) -> DataFrame:
 
     Columns: order_id, customer_id, purchase_ts (earliest usable purchase time,
     null if none) and delivered.  Exact repeats and status updates of the same
-    order collapse here.  Rows are hash-partitioned by order_id only, so the
-    join with per-order item totals that follows reuses this shuffle instead
-    of moving the orders a second time (an order has about one row, so there
-    is nothing to pre-aggregate before the shuffle anyway).
+    order collapse here, pre-aggregated in every task before the shuffle, so
+    even an order id repeated on a third of all rows never reaches one task
+    whole.
     """
     return (
         orders.select(
@@ -53,7 +52,6 @@ def order_heads(orders: DataFrame) -> DataFrame:
             parse_time("order_purchase_timestamp").alias("purchase_ts"),
             is_delivered().alias("delivered"),
         )
-        .repartition("order_id")
         .groupBy("order_id", "customer_id")
         .agg(F.min("purchase_ts").alias("purchase_ts"), F.max("delivered").alias("delivered"))
     )

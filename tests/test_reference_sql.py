@@ -67,15 +67,26 @@ CASES = {
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.8g}")
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    """Sort key that is stable under last-digit float differences."""
+    return tuple(
+        (x is None, str(type(x)), float(f"{x:.6g}") if isinstance(x, float) else (x if x is not None else 0)) for x in row
+    )
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == pytest.approx(b, rel=1e-9, abs=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def _folders(data_root):
@@ -107,4 +118,5 @@ def test_job_matches_reference_sql(spark, duck, name):
         exp = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_key)
         assert list(df.columns) == list(rel.columns)
         assert len(got) == len(exp), folder
-        assert got == exp, folder
+        bad = [(g, e) for g, e in zip(got, exp) if not _same(g, e)]
+        assert not bad, (folder, bad[:3])
