@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.quantiles import exact_quantiles
+from shoplens.sources.checkpoints import materialize
 
 BOX_PROBS = (0.25, 0.5, 0.75)
+BROADCAST_GROUPS = 10_000
 
 
 def _bin_start(b):
@@ -95,7 +97,10 @@ def _box(vals: DataFrame, by: tuple[str, ...]) -> DataFrame:
     wide = wide.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lf": F.col("q1") - 1.5 * F.col("_iqr"), "_hf": F.col("q3") + 1.5 * F.col("_iqr")}
     )
-    side = F.broadcast(wide) if not by else wide
+    # One row per group: written once, counted, and broadcast when that count is small,
+    # so a hot group is never gathered into one task by a sort-merge join.
+    wide = materialize(wide)
+    side = F.broadcast(wide) if wide.count() <= BROADCAST_GROUPS else wide
     joined = vals.join(side, list(by)) if by else vals.crossJoin(side)
     return joined.groupBy(*by, "customer_count", "q1", "median", "q3").agg(
         F.min(F.when(F.col("x") >= F.col("_lf"), F.col("x"))).alias("lower_whisker"),

@@ -48,15 +48,20 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 def category_revenue(items: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Revenue, freight, item lines and orders per product category, in English where translated.
 
-    Lines are first summed per (category, order), so the distinct order count
-    is a plain count and a large category is pre-aggregated in every task.
+    Lines are summed per (product, order) before the product lookup and per
+    (category, order) after it, so the distinct order count is a plain count
+    and a hot product or category is pre-aggregated in every task.
     """
     cats = products.select("product_id", "product_category_name").join(category_names, "product_category_name", "left")
     cats = cats.select("product_id", F.coalesce("product_category_name_english", "product_category_name").alias("category"))
-    lines = items.dropDuplicates().join(cats, "product_id")
-    per_order = lines.groupBy("category", "order_id").agg(
+    lines = items.dropDuplicates().groupBy("product_id", "order_id").agg(
         money_sum("price").alias("_rev"), money_sum("freight_value").alias("_fr"), F.count(F.lit(1)).alias("_n")
     )
+    per_order = (
+        lines.join(cats, "product_id")
+        .groupBy("category", "order_id")
+        .agg(F.sum("_rev").alias("_rev"), F.sum("_fr").alias("_fr"), F.sum("_n").alias("_n"))
+    )
     per_cat = per_order.groupBy("category").agg(
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("revenue"),
         F.coalesce(F.sum("_fr"), F.lit(0)).cast("double").alias("freight"),
@@ -126,14 +131,25 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame, tolerance: flo
 
 
 def review_score_by_segment(orders: DataFrame, reviews: DataFrame, segmented: DataFrame) -> DataFrame:
-    """Review count, mean score and share of scores 1-2 per CLV segment."""
+    """Review count, mean score and share of scores 1-2 per CLV segment.
+
+    Reviews are summed per customer before the segment lookup, so a customer
+    with very many reviews is one row by then.
+    """
     pairs = orders.select("order_id", "customer_id").distinct()
-    scored = reviews.where(F.col("review_score").isNotNull()).select("order_id", "review_score")
-    rows = scored.join(pairs, "order_id").join(segmented.select("customer_id", "clv_segment"), "customer_id")
+    scored = reviews.where(F.col("review_score").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("review_score").alias("_sum"),
+        F.count_if(F.col("review_score") <= 2).alias("_low"),
+    )
+    per_customer = scored.join(pairs, "order_id").groupBy("customer_id").agg(
+        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.sum("_low").alias("_low")
+    )
+    rows = per_customer.join(segmented.select("customer_id", "clv_segment"), "customer_id")
     return rows.groupBy("clv_segment").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.avg("review_score").alias("avg_score"),
-        F.avg(F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0)).alias("low_share"),
+        F.sum("_n").alias("reviews"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_score"),
+        (F.sum("_low") / F.sum("_n")).alias("low_share"),
     )
 
 
@@ -146,11 +162,16 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame, by: str = "
         parse_time("order_estimated_delivery_date").alias("_e"),
     ).where(F.col("_d").isNotNull() & F.col("_e").isNotNull())
     states = customer_rows(customers).select("customer_id", by).where(F.col(by).isNotNull())
-    rows = timed.join(states, "customer_id")
+    per_customer = timed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(active_days("_e", "_d")).alias("_days"),
+        F.count_if(F.col("_d") > F.col("_e")).alias("_late"),
+    )
+    rows = per_customer.join(states, "customer_id")
     return rows.groupBy(by).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.avg(active_days("_e", "_d")).alias("avg_delay_days"),
-        F.avg(F.when(F.col("_d") > F.col("_e"), 1.0).otherwise(0.0)).alias("late_share"),
+        F.sum("_n").alias("orders"),
+        (F.sum("_days") / F.sum("_n")).alias("avg_delay_days"),
+        (F.sum("_late") / F.sum("_n")).alias("late_share"),
     )
 
 

@@ -118,7 +118,8 @@ def confusion_matrix(df: DataFrame, actual: str = "clv_segment", predicted: str
         F.count(F.lit(1)).alias("row_count")
     )
     labels = counts.select(F.col("actual").alias("l")).union(counts.select(F.col("predicted").alias("l"))).distinct()
-    grid = labels.select(F.col("l").alias("actual")).crossJoin(labels.select(F.col("l").alias("predicted")))
+    # At most one row per class on each side, so the label grid is tiny and broadcast.
+    grid = labels.select(F.col("l").alias("actual")).crossJoin(F.broadcast(labels.select(F.col("l").alias("predicted"))))
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("row_count", F.lit(0)).alias("row_count")
     )

@@ -58,8 +58,12 @@ def order_heads(orders: DataFrame) -> DataFrame:
 
 
 def known_customers(orders_like: DataFrame, customers: DataFrame) -> DataFrame:
-    """Keeps rows whose customer_id appears in ``customers`` (a semi join, so repeats never multiply)."""
-    return orders_like.join(customers.select("customer_id"), "customer_id", "left_semi")
+    """Keeps rows whose customer_id appears in ``customers`` (a semi join, so repeats never multiply).
+
+    The customer ids are de-duplicated first; that aggregation already
+    partitions them by customer_id, which the semi join then reuses.
+    """
+    return orders_like.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 def item_lines(items: DataFrame, *columns: str) -> DataFrame:
@@ -165,7 +169,7 @@ def delivered_order_count(orders: DataFrame, items: DataFrame, customers: DataFr
     but with semi joins, so no item-level rows are built.
     """
     pairs = delivered_orders(orders).select("order_id", "customer_id").distinct()
-    with_items = pairs.join(items.select("order_id"), "order_id", "left_semi")
+    with_items = pairs.join(items.select("order_id").distinct(), "order_id", "left_semi")
     return (
         known_customers(with_items, customers)
         .groupBy("customer_id")

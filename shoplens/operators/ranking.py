@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.plans.session import materialize
+from shoplens.sources.checkpoints import materialize
 
 
 def ordered_positions(df: DataFrame, order_by: list[Column], name: str = "rank") -> DataFrame:

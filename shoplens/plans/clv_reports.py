@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import clv as clv_ops
 from shoplens.operators import correlation, distributions, marketplace, quantiles, segments
 from shoplens.plans.inputs import Exports
-from shoplens.plans.session import materialize
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources.files import csv_export
 from shoplens.sources.locations import run_folder
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import models, segments
 from shoplens.plans.clv_reports import all_orders_clv_table
-from shoplens.plans.session import materialize
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources.locations import run_folder
 
 

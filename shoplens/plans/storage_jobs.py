@@ -12,7 +12,7 @@ from shoplens.operators import clv as clv_ops
 from shoplens.operators import cleaning, segments
 from shoplens.operators.clv import clv_by_state
 from shoplens.plans.inputs import Exports
-from shoplens.plans.session import materialize
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources import catalog
 from shoplens.sources.files import csv_export
 from shoplens.sources.locations import run_folder, shared_root
