@@ -41,8 +41,8 @@ def fit_segment_classifier(
     features: list[str] = SEGMENT_FEATURES,
     label: str = "clv_segment",
     num_trees: int = 100,
-    max_depth: int = 12,
-    max_bins: int = 128,
+    max_depth: int = 10,
+    max_bins: int = 64,
     seed: int = SPLIT_SEED,
 ) -> PipelineModel:
     """Random forest predicting the segment label; the fitted pipeline outputs ``predicted_segment``.
