@@ -2,18 +2,22 @@
 
 Spark's exact ``percentile`` merges every distinct value of a group in one
 task.  CLV is nearly unique per customer, so on a large customer table that
-task would hold the whole column.  :func:`exact_quantiles` instead:
-
-1. takes ``percentile_approx`` brackets around each wanted rank (one pass);
-2. counts the values below and inside each bracket and keeps the narrowest
-   bracket that provably holds the wanted ranks (one pass; widens to the full
-   range only when the sketch missed, which happens only on tiny inputs);
-3. groups the values inside the bracket by value, so ties collapse map-side,
-   and walks their running counts to the two neighbouring order statistics.
-
-Only per-(group, probability) summaries reach the driver.  The interpolated
-value at position ``(n - 1) * p`` (counted from 0) is
-``lo + (hi - lo) * (pos - floor(pos))``.
+task would hold the whole column.  :func:`exact_quantiles` instead narrows a
+bracket ``[lo, hi]`` around the two order statistics each cut needs:
+
+1. one pass counts the values and finds the range of every group;
+2. while a bracket still holds more than ``max_slice`` values, one pass
+   sketches a fixed grid of 1,000 approximate quantiles of the values inside
+   it (constant percentages, so one aggregation serves every group and cut),
+   and a second pass counts the values below and inside the narrower bracket
+   the sketch suggests; the narrower bracket is kept only if it provably still
+   holds both wanted ranks.  Each round shrinks a bracket about 400-fold;
+3. a last pass groups the values inside each bracket by value (ties collapse
+   map-side) and walks their running counts to the two order statistics.
+
+Only per-(group, cut) summaries reach the driver, and no task ever holds more
+than ``max_slice`` distinct values of one bracket.  The interpolated value at
+position ``(n - 1) * p`` (counted from 0) is ``lo + (hi - lo) * (pos - floor(pos))``.
 """
 
 from __future__ import annotations
@@ -25,22 +29,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 DEFAULT_ACCURACY = 10_000
-# Half-widths of the candidate brackets, in units of the sketch's rank error.
-_MARGINS = (4, 40, 400)
-# Summaries with at most this many (group, probability) rows are broadcast.
+MAX_SLICE = 100_000
+MAX_ROUNDS = 6
+GRID = 1000
+_GRID_PROBS = [i / GRID for i in range(GRID + 1)]
+# Bracket tables with at most this many (group, probability) rows are broadcast.
 _BROADCAST_ROWS = 10_000
 
 
-def _group_struct(df: DataFrame, by: tuple[str, ...]) -> list[StructField]:
-    return [df.schema[c] for c in by]
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: tuple[float, ...],
     by: tuple[str, ...] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    max_slice: int = MAX_SLICE,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null ``value`` per group.
 
@@ -50,83 +53,104 @@ def exact_quantiles(
     spark: SparkSession = df.sparkSession
     by = tuple(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    eps = 1.0 / accuracy
-    qs = sorted({min(1.0, max(0.0, p + s * m * eps)) for p in probs for m in _MARGINS for s in (-1, 1)})
-    summary_rows = (
-        vals.groupBy(*by)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("_v").alias("_min"),
-            F.max("_v").alias("_max"),
-            F.percentile_approx("_v", qs, accuracy).alias("_approx"),
-        )
-        .collect()
-    )
-    # Candidate brackets per (group, probability, level); level len(_MARGINS) is the full range.
-    plan = []
-    for row in summary_rows:
+    group_fields = [df.schema[c] for c in by]
+    summary = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    targets = []
+    for row in summary.collect():
         n = row["_n"]
-        approx = dict(zip(qs, row["_approx"]))
-        group = tuple(row[c] for c in by)
         for p in probs:
             pos = (n - 1) * p
             k = math.floor(pos)
-            for level, m in enumerate(_MARGINS):
-                lo = approx[min(1.0, max(0.0, p - m * eps))]
-                hi = approx[min(1.0, max(0.0, p + m * eps))]
-                plan.append((*group, float(p), level, int(n), int(k), float(pos - k), float(lo), float(hi)))
-            plan.append((*group, float(p), len(_MARGINS), int(n), int(k), float(pos - k), float(row["_min"]), float(row["_max"])))
+            targets.append(
+                {
+                    "group": tuple(row[c] for c in by),
+                    "p": float(p),
+                    "n": int(n),
+                    "k": int(k),
+                    "frac": float(pos - k),
+                    "lo": float(row["_min"]),
+                    "hi": float(row["_max"]),
+                    "below": 0,
+                    "inside": int(n),
+                    "stuck": False,
+                }
+            )
     schema = StructType(
-        _group_struct(df.select(*by), by)
+        group_fields
         + [
             StructField("probability", DoubleType()),
-            StructField("_level", LongType()),
+            StructField("_lo", DoubleType()),
+            StructField("_hi", DoubleType()),
+        ]
+    )
+
+    def bracket_frame(ts):
+        rows = [(*t["group"], t["p"], t["lo"], t["hi"]) for t in ts]
+        return spark.createDataFrame(rows, schema)
+
+    def attach(frame, count):
+        side = F.broadcast(frame) if count <= _BROADCAST_ROWS else frame
+        return vals.join(side, list(by)) if by else vals.crossJoin(side)
+
+    def key(t):
+        return (t["group"], t["p"])
+
+    margin = 2.0 / accuracy + 1.0 / GRID
+    for _ in range(MAX_ROUNDS):
+        active = [t for t in targets if t["inside"] > max_slice and not t["stuck"]]
+        if not active:
+            break
+        inside = attach(bracket_frame(active), len(active)).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        sketches = {
+            (tuple(r[c] for c in by), r["probability"]): r["_q"]
+            for r in inside.groupBy(*by, "probability").agg(F.percentile_approx("_v", _GRID_PROBS, accuracy).alias("_q")).collect()
+        }
+        proposals = []
+        for t in active:
+            grid = sketches[key(t)]
+            rel_lo = (t["k"] - t["below"]) / t["inside"] - margin
+            rel_hi = (t["k"] + 1 - t["below"]) / t["inside"] + margin
+            lo = grid[max(0, math.floor(rel_lo * GRID))]
+            hi = grid[min(GRID, math.ceil(rel_hi * GRID))]
+            proposals.append({**t, "lo": float(lo), "hi": float(hi)})
+        counts = {
+            (tuple(r[c] for c in by), r["probability"]): (r["_below"], r["_upto"])
+            for r in attach(bracket_frame(proposals), len(proposals))
+            .groupBy(*by, "probability")
+            .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"), F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"))
+            .collect()
+        }
+        by_key = {key(t): t for t in targets}
+        for prop in proposals:
+            below, upto = counts[key(prop)]
+            old = by_key[key(prop)]
+            valid = below <= prop["k"] and upto >= min(prop["k"] + 2, prop["n"])
+            if valid and upto - below < old["inside"]:
+                old.update(lo=prop["lo"], hi=prop["hi"], below=int(below), inside=int(upto - below))
+            else:
+                old["stuck"] = True
+    if not targets:
+        return spark.createDataFrame([], StructType(group_fields + [StructField("probability", DoubleType()), StructField("n", LongType()), StructField("cut", DoubleType())]))
+    final_schema = StructType(
+        schema.fields
+        + [
             StructField("n", LongType()),
             StructField("_k", LongType()),
             StructField("_frac", DoubleType()),
-            StructField("_lo", DoubleType()),
-            StructField("_hi", DoubleType()),
+            StructField("_below", LongType()),
         ]
     )
-    if not plan:
-        return spark.createDataFrame([], StructType(schema.fields[: len(by)] + [schema["probability"], schema["n"], StructField("cut", DoubleType())]))
-    brackets = spark.createDataFrame(plan, schema)
-    small = len(plan) <= _BROADCAST_ROWS
-    joined = _attach(vals, brackets, by, small)
-    # Pass 2: which brackets hold ranks k and k + 1?
-    checks = (
-        joined.groupBy(*by, "probability", "_level")
-        .agg(
-            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-            F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
-        )
-        .collect()
+    final = spark.createDataFrame(
+        [(*t["group"], t["p"], t["lo"], t["hi"], t["n"], t["k"], t["frac"], t["below"]) for t in targets], final_schema
     )
-    chosen: dict[tuple, tuple[int, int]] = {}
-    info = {(tuple(r[c] for c in by), r["probability"], r["_level"]): r for r in plan_rows(plan, by)}
-    for r in checks:
-        key = (tuple(r[c] for c in by), r["probability"])
-        meta = info[(key[0], key[1], r["_level"])]
-        n, k = meta["n"], meta["_k"]
-        if r["_below"] <= k and r["_upto"] >= min(k + 2, n):
-            if key not in chosen or r["_level"] < chosen[key][0]:
-                chosen[key] = (r["_level"], r["_below"])
-    keep = []
-    for row in plan:
-        key = (tuple(row[: len(by)]), row[len(by)])
-        level, below = chosen.get(key, (len(_MARGINS), 0))
-        if row[len(by) + 1] == level:
-            keep.append((*row, int(below)))
-    picked = spark.createDataFrame(keep, StructType(schema.fields + [StructField("_below", LongType())]))
-    # Pass 3: distinct values inside the chosen bracket with their counts.
-    inside = (
-        _attach(vals, picked, by, len(keep) <= _BROADCAST_ROWS)
+    sliced = (
+        attach(final, len(targets))
         .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
         .groupBy(*by, "probability", "_k", "_frac", "n", "_below", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     w = Window.partitionBy(*by, "probability").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = inside.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
+    running = sliced.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
     picks = running.groupBy(*by, "probability", "_k", "_frac", "n").agg(
         F.min(F.when(F.col("_cum") >= F.col("_k") + 1, F.col("_v"))).alias("_lo_v"),
         F.min(F.when(F.col("_cum") >= F.col("_k") + 2, F.col("_v"))).alias("_hi_v"),
@@ -137,18 +161,6 @@ def exact_quantiles(
     return picks.select(*by, "probability", "n", cut.alias("cut"))
 
 
-def plan_rows(plan: list[tuple], by: tuple[str, ...]):
-    names = [*by, "probability", "_level", "n", "_k", "_frac", "_lo", "_hi"]
-    return [dict(zip(names, row)) for row in plan]
-
-
-def _attach(vals: DataFrame, brackets: DataFrame, by: tuple[str, ...], small: bool) -> DataFrame:
-    side = F.broadcast(brackets) if small else brackets
-    if by:
-        return vals.join(side, list(by))
-    return vals.crossJoin(side)
-
-
 def quantile_cuts(df: DataFrame, value: str, probs: tuple[float, ...]) -> DataFrame:
     """One row per probability with its exact cut; the cut is null when there is no value."""
     spark = df.sparkSession

@@ -17,12 +17,12 @@ def _values(seed=7, n=20000):
     return v
 
 
-@pytest.mark.parametrize("accuracy", [50, 10_000])
-def test_exact_quantiles_match_numpy_with_heavy_ties(spark, accuracy):
+@pytest.mark.parametrize("accuracy,max_slice", [(50, 10), (10_000, 10), (10_000, 100_000)])
+def test_exact_quantiles_match_numpy_with_heavy_ties(spark, accuracy, max_slice):
     v = _values()
     df = spark.createDataFrame([(float(x) if not np.isnan(x) else None,) for x in v], "x double").repartition(6)
     probs = (0.01, 0.25, 0.33, 0.5, 0.66, 0.99, 1.0)
-    got = {r.probability: r.cut for r in exact_quantiles(df, "x", probs, accuracy=accuracy).collect()}
+    got = {r.probability: r.cut for r in exact_quantiles(df, "x", probs, accuracy=accuracy, max_slice=max_slice).collect()}
     clean = v[~np.isnan(v)]
     for p in probs:
         assert got[p] == pytest.approx(np.quantile(clean, p), rel=1e-12, abs=1e-12)
@@ -32,7 +32,10 @@ def test_grouped_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     rows = [(f"g{int(g)}", float(x)) for g, x in zip(rng.integers(0, 4, 5000), rng.normal(0, 1, 5000))]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {(r.g, r.probability): r.cut for r in exact_quantiles(df, "x", (0.25, 0.75), by=("g",), accuracy=100).collect()}
+    got = {
+        (r.g, r.probability): r.cut
+        for r in exact_quantiles(df, "x", (0.25, 0.75), by=("g",), accuracy=100, max_slice=20).collect()
+    }
     for g in {r[0] for r in rows}:
         xs = np.array([x for k, x in rows if k == g])
         for p in (0.25, 0.75):
