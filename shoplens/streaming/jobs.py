@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -17,6 +18,7 @@ from shoplens.functions.times import parse_time
 from shoplens.operators import clv as clv_ops
 from shoplens.operators import funnel, marketplace
 from shoplens.sources.schemas import CUSTOMERS, ORDER_ITEMS, SHOP_ORDERS
+from shoplens.sources.checkpoints import materialize
 from shoplens.streaming.feeds import append_facts, read_facts, run_all
 
 
@@ -107,28 +109,103 @@ def current_clv(spark: SparkSession, state: str) -> DataFrame:
     return log.groupBy("customer_id").agg(latest.alias("_r")).select("customer_id", "_r.*")
 
 
-def clv_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataFrame:
-    """Brings the facts up to date, recomputes CLV and upserts changed customers into the stored table.
+def _append_with_touches(stream: DataFrame, keys: list[str] | None, state: str, name: str, touched: list[str]) -> StreamingQuery:
+    """De-duplicates a feed and, per micro-batch, appends its new rows and the keys they touch.
+
+    A retried micro-batch may append its rows twice; every reader
+    de-duplicates facts by key, so a repeat never changes a result.
+    """
+    deduped = stream.dropDuplicates(keys) if keys else stream.dropDuplicates()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.write.mode("append").parquet(f"{state}/clv_facts/{name}/batch={batch_id}")
+        batch.select(*touched).distinct().write.mode("append").parquet(f"{state}/clv_touched/{name}/batch={batch_id}")
+        batch.unpersist()
+
+    return (
+        deduped.writeStream.option("checkpointLocation", f"{state}/checkpoints/clv_{name}")
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+
 
-    The stored table is an append-only log keyed by customer and version; a
-    run appends only rows that differ from the customer's current row, and
-    readers take each customer's latest row.
+def _facts(spark: SparkSession, state: str, name: str, schema: StructType) -> DataFrame:
+    folder = f"{state}/clv_facts/{name}"
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder).select(*schema.fieldNames())
+
+
+def _touched_since(spark: SparkSession, state: str, name: str, after: int, cols: list[str]) -> tuple[DataFrame | None, int]:
+    folder = f"{state}/clv_touched/{name}"
+    if not _exists(spark, folder):
+        return None, after
+    touched = spark.read.parquet(folder)
+    latest = touched.agg(F.max("batch")).first()[0]
+    return touched.where(F.col("batch") > after).select(*cols).distinct(), int(latest)
+
+
+def clv_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataFrame:
+    """Ingests the feeds and upserts the CLV of every customer touched since the last refresh.
+
+    Each micro-batch logs the keys it touched (customer ids of new orders and
+    customer rows, order ids of new item lines).  A refresh recomputes CLV only
+    for the affected customers, from their orders, those orders' item lines
+    and their customer rows, and appends the rows that changed to the stored
+    CLV table, an append-only log keyed by customer and version; readers take
+    each customer's latest row.
     """
-    ingest_order_facts(feeds, state)
-    fresh = clv_ops.clv_all_orders(order_facts(spark, state), item_facts(spark, state), customer_facts(spark, state))
-    stored, version = None, 0
-    if _exists(spark, f"{state}/clv_log"):
-        stored = current_clv(spark, state)
-        version = spark.read.parquet(f"{state}/clv_log").agg(F.max("version")).first()[0] + 1
-    if stored is None:
-        changed = fresh
-    else:
-        same = [fresh[c].eqNullSafe(stored[c]) for c in clv_ops.CLV_COLUMNS[1:]]
-        cond = fresh["customer_id"] == stored["customer_id"]
-        for c in same:
-            cond = cond & c
-        changed = fresh.join(stored, cond, "left_anti")
-    changed.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(f"{state}/clv_log")
+    queries = [
+        _append_with_touches(feeds.orders.select(*ORDER_FACT_COLUMNS), None, state, "orders", ["customer_id"]),
+        _append_with_touches(feeds.items.select(*ITEM_FACT_COLUMNS), ["order_id", "order_item_id"], state, "order_items", ["order_id"]),
+        _append_with_touches(feeds.customers.select("customer_id"), None, state, "customers", ["customer_id"]),
+    ]
+    run_all(queries)
+    orders = _facts(spark, state, "orders", _project(SHOP_ORDERS, ORDER_FACT_COLUMNS))
+    items = _facts(spark, state, "order_items", _project(ORDER_ITEMS, ITEM_FACT_COLUMNS))
+    customers = _facts(spark, state, "customers", _project(CUSTOMERS, ["customer_id"]))
+
+    progress_dir = f"{state}/clv_progress"
+    done = {"orders": -1, "order_items": -1, "customers": -1}
+    version = 0
+    if _exists(spark, progress_dir):
+        for r in spark.read.parquet(progress_dir).groupBy("source").agg(F.max("batch").alias("b"), F.max("version").alias("v")).collect():
+            done[r.source] = r.b
+            version = max(version, r.v + 1)
+    t_orders, b_orders = _touched_since(spark, state, "orders", done["orders"], ["customer_id"])
+    t_items, b_items = _touched_since(spark, state, "order_items", done["order_items"], ["order_id"])
+    t_customers, b_customers = _touched_since(spark, state, "customers", done["customers"], ["customer_id"])
+    parts = [t for t in (t_orders, t_customers) if t is not None]
+    if t_items is not None:
+        parts.append(orders.join(t_items, "order_id", "left_semi").select("customer_id"))
+    if parts:
+        affected = parts[0]
+        for extra in parts[1:]:
+            affected = affected.unionByName(extra)
+        affected = materialize(affected.distinct())
+        mine = orders.join(affected, "customer_id", "left_semi")
+        fresh = clv_ops.clv_all_orders(
+            mine,
+            items.join(mine.select("order_id").distinct(), "order_id", "left_semi"),
+            customers.join(affected, "customer_id", "left_semi"),
+        )
+        if _exists(spark, f"{state}/clv_log"):
+            stored = current_clv(spark, state)
+            cond = fresh["customer_id"] == stored["customer_id"]
+            for c in clv_ops.CLV_COLUMNS[1:]:
+                cond = cond & fresh[c].eqNullSafe(stored[c])
+            changed = fresh.join(stored, cond, "left_anti")
+        else:
+            changed = fresh
+        changed.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(f"{state}/clv_log")
+        marks = [("orders", b_orders), ("order_items", b_items), ("customers", b_customers)]
+        spark.createDataFrame([(src, b, version) for src, b in marks], "source string, batch long, version long").write.mode(
+            "append"
+        ).parquet(progress_dir)
+    if not _exists(spark, f"{state}/clv_log"):
+        return clv_ops.clv_all_orders(orders, items, customers).limit(0)
     return current_clv(spark, state)
 
 
