@@ -130,6 +130,34 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame, tolerance: flo
     )
 
 
+def payment_type_summary(payments: DataFrame) -> DataFrame:
+    """Per payment type: payment rows, orders, total value, mean installments and share of all value.
+
+    Payments are identified by ``(order_id, payment_sequential)``; repeats are
+    copies and count once.  Orders are counted after a per-(type, order)
+    aggregation, so a dominant type is pre-aggregated in every task.
+    """
+    lines = payments.dropDuplicates(["order_id", "payment_sequential"])
+    per_order = lines.groupBy("payment_type", "order_id").agg(
+        F.count(F.lit(1)).alias("_n"), money_sum("payment_value").alias("_v"), F.sum("payment_installments").alias("_i")
+    )
+    per_type = per_order.groupBy("payment_type").agg(
+        F.sum("_n").alias("payments"),
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("_v"), F.lit(0)).alias("_value"),
+        F.sum("_i").alias("_inst"),
+    )
+    total = per_type.agg(F.sum("_value").alias("_total"))
+    return per_type.crossJoin(F.broadcast(total)).select(
+        "payment_type",
+        "payments",
+        "orders",
+        F.col("_value").cast("double").alias("total_value"),
+        (F.col("_inst") / F.col("payments")).alias("avg_installments"),
+        F.try_divide(F.col("_value").cast("double"), F.col("_total").cast("double")).alias("value_share"),
+    )
+
+
 def review_score_by_segment(orders: DataFrame, reviews: DataFrame, segmented: DataFrame) -> DataFrame:
     """Review count, mean score and share of scores 1-2 per CLV segment.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cleaning, funnel, marketplace, orders as order_ops
+from shoplens.operators import cleaning, funnel, marketplace, orders as order_ops, rfm
 from shoplens.operators.heavy_hitters import frequent_values
 from shoplens.plans.inputs import Exports
 
@@ -124,3 +124,17 @@ def order_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = Exports(spark, data_dir)
     return cleaning.table_profile({"shop_orders": ex.orders, "order_items": ex.items, "customers": ex.customers})
+
+
+def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketplace.payment_type_summary(Exports(spark, data_dir)["order_payments"])
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = Exports(spark, data_dir)
+    return rfm.customer_rfm(ex.orders, ex.items, ex.customers)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = Exports(spark, data_dir)
+    return rfm.cohort_retention(ex.orders, ex.items, ex.customers)

@@ -440,3 +440,58 @@ CLV_TRAIN_TEST_SPLIT_SQL = f"""WITH {CLV_ALL_ORDERS_CTE}
 SELECT customer_id, ('0x' || substr(md5('42:' || customer_id), 1, 8))::UBIGINT % 100 < 30 AS is_test FROM clv"""
 
 ORDER_DEDUP_SQL = "SELECT DISTINCT * FROM shop_orders"
+
+PAYMENT_TYPE_SUMMARY_SQL = """WITH p AS (SELECT DISTINCT * FROM order_payments),
+t AS (
+  SELECT payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders,
+         coalesce(sum(payment_value::DECIMAL(28,6)), 0) AS v, sum(payment_installments) AS inst
+  FROM p GROUP BY 1
+)
+SELECT payment_type, payments, orders, v::DOUBLE AS total_value, inst / payments AS avg_installments,
+       v::DOUBLE / NULLIF((SELECT sum(v) FROM t)::DOUBLE, 0) AS value_share
+FROM t"""
+
+_PERSON_ORDERS = f"""
+heads AS (
+  SELECT order_id, customer_id, min({_t('order_purchase_timestamp')}) AS ts
+  FROM shop_orders GROUP BY order_id, customer_id
+),{_ITEM_TOTALS}, {_CUSTOMER_ROWS},
+po AS (
+  SELECT c.customer_unique_id, h.order_id, h.ts, coalesce(t.revenue, 0) AS revenue
+  FROM heads h LEFT JOIN item_totals t ON h.order_id = t.order_id JOIN cust c ON c.customer_id = h.customer_id
+  WHERE h.ts IS NOT NULL
+)"""
+
+CUSTOMER_RFM_SQL = f"""WITH {_PERSON_ORDERS.strip()},
+pp AS (
+  SELECT customer_unique_id, max(ts) AS last_ts, count(*) AS frequency, sum(revenue)::DOUBLE AS monetary
+  FROM po GROUP BY 1
+),
+m AS (
+  SELECT customer_unique_id, date_sub('day', last_ts, (SELECT max(last_ts) FROM pp)) AS recency_days, frequency, monetary
+  FROM pp
+),
+q AS (
+  SELECT quantile_cont(recency_days, [0.2, 0.4, 0.6, 0.8]) AS rq, quantile_cont(frequency, [0.2, 0.4, 0.6, 0.8]) AS fq,
+         quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS mq
+  FROM m
+),
+s AS (
+  SELECT customer_unique_id, recency_days, frequency, monetary,
+         (5 - len(list_filter(rq, lambda c: recency_days > c)))::INTEGER AS r_score,
+         (1 + len(list_filter(fq, lambda c: frequency > c)))::INTEGER AS f_score,
+         (1 + len(list_filter(mq, lambda c: monetary > c)))::INTEGER AS m_score
+  FROM m, q
+)
+SELECT *, r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm_cell FROM s"""
+
+COHORT_RETENTION_SQL = f"""WITH {_PERSON_ORDERS.strip()},
+pm AS (SELECT DISTINCT customer_unique_id, date_trunc('month', ts)::DATE AS month FROM po),
+c AS (SELECT customer_unique_id, min(month) AS cohort_month FROM pm GROUP BY 1),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+a AS (
+  SELECT c.cohort_month, date_diff('month', c.cohort_month, pm.month)::INTEGER AS months_since, count(*) AS active_persons
+  FROM pm JOIN c USING (customer_unique_id) GROUP BY 1, 2
+)
+SELECT a.cohort_month, months_since, active_persons, cohort_size, active_persons / cohort_size AS retention
+FROM a JOIN sz USING (cohort_month)"""

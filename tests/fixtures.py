@@ -1,4 +1,7 @@
-"""Small hand-built tables with the awkward cases: repeats, null prices, unknown customers, short spans."""
+"""Small hand-built tables with the awkward cases: repeats, null prices, unknown customers, short spans.
+
+All ids, states and amounts are made up for the tests.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -52,6 +52,9 @@ CASES = {
     "order_funnel_by_state": (order_reports.order_funnel_by_state, ref.ORDER_FUNNEL_BY_STATE_SQL),
     "monthly_orders_revenue": (order_reports.monthly_orders_revenue, ref.MONTHLY_ORDERS_REVENUE_SQL),
     "daily_revenue": (order_reports.daily_revenue, ref.DAILY_REVENUE_SQL),
+    "payment_type_summary": (order_reports.payment_type_summary, ref.PAYMENT_TYPE_SUMMARY_SQL),
+    "customer_rfm": (order_reports.customer_rfm, ref.CUSTOMER_RFM_SQL),
+    "cohort_retention": (order_reports.cohort_retention, ref.COHORT_RETENTION_SQL),
     "category_revenue": (order_reports.category_revenue, ref.CATEGORY_REVENUE_SQL),
     "seller_revenue_ranking": (order_reports.seller_revenue_ranking, ref.SELLER_REVENUE_RANKING_SQL),
     "payment_reconciliation": (order_reports.payment_reconciliation, ref.PAYMENT_RECONCILIATION_SQL),

@@ -63,6 +63,7 @@ def test_ordered_positions_equal_a_global_row_number(spark):
 
 
 def test_frequent_values_find_every_heavy_key_within_bounds(spark):
+    # Made-up seller ids: one holding 30% of rows, two mid-sized, many small, some null.
     rng = np.random.default_rng(11)
     keys = ["hot"] * 3000 + ["warm"] * 300 + ["w2"] * 150 + [f"s{i}" for i in rng.integers(0, 5000, 6550)] + [None] * 20
     rng.shuffle(keys)

@@ -98,6 +98,7 @@ def test_dedup_stream_and_status_upsert(spark, tables, tmp_path):
 
 
 def test_late_orders_go_to_quarantine(spark, tmp_path):
+    # Made-up orders: two arrivals, the second holding one order 7 weeks late and one undated.
     rows = [
         ("a", "c", "delivered", "2018-01-10 00:00:00"),
         ("b", "c", "delivered", "2018-01-20 00:00:00"),
