@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.clv import customer_rows
 from shoplens.operators.orders import order_heads, order_totals
 from shoplens.operators.quantiles import exact_quantiles
+from shoplens.sources.checkpoints import materialize
 
 SCORE_PROBS = (0.2, 0.4, 0.6, 0.8)
 
@@ -42,7 +43,8 @@ def customer_rfm(orders: DataFrame, items: DataFrame, customers: DataFrame) -> D
 
     Scores cut each measure at its exact 20/40/60/80% quantiles over persons;
     a low recency scores high.  The cuts come from the bounded-memory exact
-    quantile path and are attached as one broadcast row.
+    quantile path, one grouped pass for all three measures, and are attached
+    as one broadcast row.
     """
     per_person = person_orders(orders, items, customers).groupBy("customer_unique_id").agg(
         F.max("purchase_ts").alias("_last"),
@@ -56,13 +58,19 @@ def customer_rfm(orders: DataFrame, items: DataFrame, customers: DataFrame) -> D
         "frequency",
         "monetary",
     )
-    cut_cols = []
-    for name in ("recency_days", "frequency", "monetary"):
-        q = exact_quantiles(measures, name, SCORE_PROBS)
-        cut_cols.append(
-            q.agg(*[F.max(F.when(F.col("probability") == p, F.col("cut"))).alias(f"_{name}_{i}") for i, p in enumerate(SCORE_PROBS)])
-        )
-    cuts = cut_cols[0].crossJoin(cut_cols[1]).crossJoin(cut_cols[2])
+    measures = materialize(measures)
+    names = ("recency_days", "frequency", "monetary")
+    long = measures.select(
+        F.inline(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in names]))
+    )
+    q = exact_quantiles(long, "value", SCORE_PROBS, by=("measure",))
+    cuts = q.agg(
+        *[
+            F.max(F.when((F.col("measure") == n) & (F.col("probability") == p), F.col("cut"))).alias(f"_{n}_{i}")
+            for n in names
+            for i, p in enumerate(SCORE_PROBS)
+        ]
+    )
     scored = measures.crossJoin(F.broadcast(cuts)).select(
         "customer_unique_id",
         "recency_days",
