@@ -122,8 +122,9 @@ def order_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    ex = Exports(spark, data_dir)
-    return cleaning.table_profile({"shop_orders": ex.orders, "order_items": ex.items, "customers": ex.customers})
+    """Rows, columns and column names of the three raw exports, as the files declare them."""
+    names = ("shop_orders", "order_items", "customers")
+    return cleaning.table_profile({n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in names})
 
 
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
