@@ -48,7 +48,9 @@ def exact_quantiles(
     """Linearly interpolated quantiles of the non-null ``value`` per group.
 
     Returns one row per group and probability: ``*by, probability, n, cut``.
-    Groups without a non-null value have no row.
+    Groups without a non-null value have no row.  Meant for few groups (the
+    segments, the RFM measures): the brackets, a few numbers per group and
+    probability, are kept on the driver between passes; the values never are.
     """
     spark: SparkSession = df.sparkSession
     by = tuple(by)
