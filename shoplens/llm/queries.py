@@ -8,10 +8,12 @@ digests in place of long texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import html_text, languages, sharding, urls
+from shoplens.llm import bpe, decontamination, html_text, languages, secrets, sharding, urls
 
 URL_RULES = [
     urls.Rule("org", "/", True),
@@ -57,3 +59,58 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").withColumn("held_out", is_held_out(F.col("doc_id")))
     profiles = languages.fit_languages(docs.where(~F.col("held_out")))
     return languages.identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def hex_digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the three base kinds and all positions."""
+    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in base],
+        hex_digest(listed(F.filter("secrets", lambda s: s["kind"].isin(base)))).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again; the vocabulary's folder defaults to TOKENIZER_DIR."""
+    definition = bpe.read_vocabulary(spark, vocabulary_path(tokenizer_dir))
+    encoded = table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
+    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), definition))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        hex_digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        hex_digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary file on this machine or any storage that Spark reads."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return f"{folder if ':' in folder else f'file://{os.path.abspath(folder)}'}/word_bpe_49k.json"
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which items."""
+    found = decontamination.match_benchmark(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        hex_digest(F.array_join("items", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
