@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontamination, html_text, languages, secrets, sharding, urls
+from shoplens.llm import bpe, decontamination, html_text, languages, near_copies, secrets, sharding, urls
 
 URL_RULES = [
     urls.Rule("org", "/", True),
@@ -114,3 +114,9 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         hex_digest(F.array_join("items", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies; the document with the group's smallest id is kept."""
+    found = near_copies.near_copies(table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
