@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontamination, html_text, languages, near_copies, secrets, sharding, urls
+from shoplens.llm import bpe, decontamination, html_text, languages, near_copies, secrets, sharding, urls, vectors
 
 URL_RULES = [
     urls.Rule("org", "/", True),
@@ -120,3 +120,9 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies; the document with the group's smallest id is kept."""
     found = near_copies.near_copies(table(spark, data_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near-equal ones and its group; the one with the group's smallest id is kept."""
+    found = vectors.link_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
