@@ -13,7 +13,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontamination, html_text, languages, near_copies, secrets, sharding, urls, vectors
+from shoplens.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    languages,
+    near_copies,
+    repeats,
+    secrets,
+    sharding,
+    urls,
+    vectors,
+)
 
 URL_RULES = [
     urls.Rule("org", "/", True),
@@ -126,3 +137,9 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's number of near-equal ones and its group; the one with the group's smallest id is kept."""
     found = vectors.link_vectors(table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    left = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
