@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import mix, powers, utf8
@@ -180,8 +180,10 @@ def remove_repeats(
 
     one = F.struct("id", "text_hash", "at", "first", "last")
     stretches = anchors.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one"))
-    sizes = stretches.groupBy("anchor").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")).where("all > 1")
-    shared = materialize(stretches.join(sizes, "anchor").select("anchor", "stretch", "n", "kinds", "one.*"))
+    # Copies are counted by now, so an anchor has one row for each different stretch around it.
+    around = Window.partitionBy("anchor")
+    counted = stretches.withColumns({"all": F.sum("n").over(around), "kinds": F.count(F.lit(1)).over(around)})
+    shared = materialize(counted.where("all > 1").select("anchor", "stretch", "n", "kinds", "one.*"))
     mixed = shared.where("kinds > 1")
     groups = max(1, -(-mixed.count() // STRETCHES))
 
