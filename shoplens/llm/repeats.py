@@ -188,9 +188,9 @@ def remove_repeats(
     groups = max(1, -(-mixed.count() // STRETCHES))
 
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    bodies = texts.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "text")
     size = F.col("last") - F.col("first") + length
-    lined = mixed.join(bodies, same).select(
+    # The texts are dealt out in the same way here and below, so that Spark shuffles them once.
+    lined = mixed.withColumnsRenamed({"id": "_id", "text_hash": "_hash"}).join(texts, same).select(
         F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"), "id", "text_hash", "at", "first", "last",
         F.substring(F.col("text").cast("binary"), F.col("first") + 1, size).alias("bytes"),
     )
