@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import json
 import unicodedata
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NO_PAIR = 1 << 60
+#: Words, and pieces between spaces, whose ids a task remembers.
+REMEMBERED = 150_000
 SPACE = r"\t-\r\x85\p{Z}"
+SIGNS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 SPACES, SEPARATORS = regex.compile(f"[{SPACE}]+"), regex.compile("[\x1c-\x1f]")
 
 
@@ -58,7 +62,17 @@ class Vocabulary:
         split = next(p["pattern"]["Regex"] for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split.replace(r"\s", SPACE))
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known = _Remembered(self)
+        self.pairs = _PairTable(self.ranks)
+        self.merged_ids = np.array([merged for _, merged in self.ranks.values()])
+        self.byte_ids = np.array([self.ids[c] for c in BYTE_LETTERS])
+        self.last_byte_ids = np.array([self.ids[c + self.end] for c in BYTE_LETTERS])
+        # All pairs of single bytes; the last row and column stand for no symbol, -1.
+        n = int(max(self.byte_ids.max(), self.last_byte_ids.max())) + 2
+        self.byte_ranks = self.pairs.ranks(*np.meshgrid(np.arange(n), np.arange(n), indexing="ij"))
+        self.byte_ranks[-1], self.byte_ranks[:, -1] = NO_PAIR, NO_PAIR
+        # Words recur with different signs around them, so both they and whole pieces are remembered.
+        self.merged: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def merge_word(self, word: str) -> list[int]:
         """The ids of one word that the split pattern gave."""
@@ -103,37 +117,137 @@ class Vocabulary:
                 put(before[i], i)
         return [s for s in symbols if s >= 0]
 
+    def merge_words(self, words: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
+        """:meth:`merge_word` for many words: the trees of words of like size are worked in step."""
+        raw = [w.encode("utf-8", "replace") for w in words]
+        sizes = np.array([len(r) for r in raw], np.int64)
+        done = 0
+        for leaves in (4, 8, 16, 32):
+            group = np.flatnonzero((sizes > done) & (sizes <= leaves))
+            done = leaves
+            if len(group):
+                merged = self._merge_in_step([raw[k] for k in group.tolist()], sizes[group], leaves)
+                yield from zip((words[k] for k in group.tolist()), merged)
+        for k in np.flatnonzero(sizes > done).tolist():
+            yield words[k], tuple(self.merge_word(words[k]))
+
+    def _merge_in_step(self, raw: list[bytes], sizes: np.ndarray, leaves: int) -> list[tuple[int, ...]]:
+        m, width = len(raw), leaves + 1
+        begins = np.cumsum(sizes) - sizes
+        row = np.repeat(np.arange(m), sizes)
+        letters = np.frombuffer(b"".join(raw), np.uint8)
+        # A place behind the last symbol holds -1, which pairs with nothing.
+        symbols = np.full((m, width), -1, np.int64)
+        symbols[row, np.arange(len(letters)) - begins[row]] = self.byte_ids[letters]
+        symbols[np.arange(m), sizes - 1] = self.last_byte_ids[letters[begins + sizes - 1]]
+        tree = np.full((m, 2 * leaves), NO_PAIR, np.int64)
+        rank = self.byte_ranks[symbols[:, :-1], symbols[:, 1:]]
+        tree[:, leaves:] = np.where(rank < NO_PAIR, rank * leaves + np.arange(leaves), NO_PAIR)
+        level = leaves
+        while level > 1:
+            tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+            level //= 2
+        after = np.minimum(np.tile(np.arange(1, width + 1), (m, 1)), leaves)
+        before = np.tile(np.arange(-1, leaves), (m, 1))
+        flat_tree, flat, flat_after, flat_before = tree.ravel(), symbols.ravel(), after.ravel(), before.ravel()
+        live = np.flatnonzero(tree[:, 1] < NO_PAIR)
+        while len(live):
+            least, base, root = flat_tree[live * 2 * leaves + 1], live * width, live * 2 * leaves
+            i = least % leaves
+            j = flat_after[base + i]
+            k = flat_after[base + j]
+            h = flat_before[base + i]
+            flat[base + i] = self.merged_ids[least // leaves]
+            flat[base + j] = -1
+            flat_after[base + i] = k
+            flat_before[base + k] = i
+            rank = self.pairs.ranks(flat[base + i], flat[base + k])
+            leaf = [np.where(rank < NO_PAIR, rank * leaves + i, NO_PAIR)]
+            front = np.maximum(h, 0)
+            rank = self.pairs.ranks(np.where(h < 0, -1, flat[base + front]), flat[base + i])
+            leaf.append(np.where(rank < NO_PAIR, rank * leaves + front, NO_PAIR))
+            # The pair that began with the second symbol is gone; then come the merged symbol's two pairs.
+            gone = j < leaves
+            flat_tree[(root + leaves + j)[gone]] = NO_PAIR
+            flat_tree[root + leaves + i] = leaf[0]
+            flat_tree[(root + leaves + front)[h >= 0]] = leaf[1][h >= 0]
+            for changed in (np.minimum(j, leaves - 1), i, front):
+                node = (leaves + changed) >> 1
+                while node[0]:
+                    at = root + 2 * node
+                    flat_tree[root + node] = np.minimum(flat_tree[at], flat_tree[at + 1])
+                    node >>= 1
+            live = live[flat_tree[root + 1] < NO_PAIR]
+        kept = symbols >= 0
+        ids, ends = symbols[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
+        return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def _split(self, piece: str) -> list[str]:
+        """The words that the split pattern finds; letters with signs behind them need no search."""
+        letters = piece.rstrip(SIGNS)
+        if letters.isalpha():
+            return [letters, piece[len(letters) :]] if len(letters) < len(piece) else [piece]
+        return self.words.findall(piece)
+
+    def encode_all(self, texts: list[str | None]) -> list[list[int]]:
+        """The ids of whole texts; strings of special tokens in them become those tokens."""
+        parts: list[list[list[str] | int]] = []
+        for text in texts:
+            parts.append([])
+            for part in self.apart.split(text or "") if self.apart else [text or ""]:
+                if part in self.special:
+                    parts[-1].append(self.special[part])
+                elif part:
+                    lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                    # Python also splits at U+001C to U+001F, which the vocabulary's pattern keeps.
+                    parts[-1].append(SPACES.split(lowered) if SEPARATORS.search(lowered) else lowered.split())
+        if len(self.merged) > REMEMBERED:
+            self.merged.clear()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = set().union(*(p for text in parts for p in text if isinstance(p, list))) - self.known.keys()
+        words = {piece: self._split(piece) for piece in new}
+        self.merged.update(self.merge_words([*(set(chain.from_iterable(words.values())) - self.merged.keys())]))
+        ids = self.merged.__getitem__
+        self.known.update((piece, tuple(chain.from_iterable(map(ids, own)))) for piece, own in words.items())
+        ids = self.known.__getitem__
+        return [
+            [*chain.from_iterable((p,) if isinstance(p, int) else chain.from_iterable(map(ids, p)) for p in text)]
+            for text in parts
+        ]
+
     def encode(self, text: str | None) -> list[int]:
-        """The ids of a whole text; strings of special tokens in it become those tokens."""
-        out: list[int] = []
-        for part in self.apart.split(text or "") if self.apart else [text or ""]:
-            if part in self.special:
-                out.append(self.special[part])
-            elif part:
-                lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                # Python also splits at U+001C to U+001F, which the vocabulary's pattern keeps.
-                pieces = SPACES.split(lowered) if SEPARATORS.search(lowered) else lowered.split()
-                out.extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
+        return self.encode_all([text])[0]
+
+
+class _PairTable:
+    """Ranks of pairs of ids, looked up for whole arrays; pairs whose slot is taken go to a further table."""
+
+    def __init__(self, ranks: dict[tuple[int, int], tuple[int, int]], bits: int = 18):
+        self.shift, self.tables = np.uint64(64 - bits), []
+        keys = np.array([a << 32 | b for a, b in ranks], np.int64)
+        values = np.array([rank for rank, _ in ranks.values()], np.int64)
+        while len(keys):
+            slots = self._slots(keys, len(self.tables))
+            _, first = np.unique(slots, return_index=True)
+            held, found = np.full(1 << bits, -1, np.int64), np.full(1 << bits, NO_PAIR, np.int64)
+            held[slots[first]], found[slots[first]] = keys[first], values[first]
+            self.tables.append((held, found))
+            keys, values = np.delete(keys, first), np.delete(values, first)
+
+    def _slots(self, keys: np.ndarray, table: int) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * 0x1B873593 * table) >> self.shift).astype(np.int64)
+
+    def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The rank of each pair (a, b), NO_PAIR where there is none; -1 is no symbol."""
+        keys = np.where((a < 0) | (b < 0), -2, a << 32 | b)
+        out = np.full(keys.shape, NO_PAIR, np.int64)
+        for k, (held, found) in enumerate(self.tables):
+            slots = self._slots(keys, k)
+            np.copyto(out, found[slots], where=held[slots] == keys)
         return out
 
 
-class _Remembered(dict):
-    """Ids of strings without white space; the least recent half goes when ``most`` are held."""
-
-    def __init__(self, vocabulary: Vocabulary, most: int = 300_000):
-        super().__init__()
-        self.vocabulary, self.most = vocabulary, most
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(chain.from_iterable(map(self.vocabulary.merge_word, self.vocabulary.words.findall(piece))))
-        if len(piece) <= 60:
-            if len(self) >= self.most:
-                for old in [*self][: self.most // 2]:
-                    del self[old]
-            self[piece] = ids
-        return ids
-
-
 @functools.lru_cache(maxsize=2)
 def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
@@ -149,7 +263,8 @@ def encode(text: Column, definition: str) -> Column:
 
     def ids(column: pa.Array) -> pa.Array:
         known = vocabulary(definition)
-        parts = [np.array(known.encode(t.as_py()), np.int32) for t in column]
+        slices = (column.slice(at, 250).to_pylist() for at in range(0, len(column), 250))
+        parts = [np.array(ids, np.int32) for texts in slices for ids in known.encode_all(texts)]
         offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*parts, np.zeros(0, np.int32)]))
 
