@@ -120,7 +120,7 @@ def longest_matches(place: np.ndarray, window: np.ndarray, passages: Passages) -
     new = np.ones(len(place), bool)
     new[1:] = (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (place[1:] != place[:-1] + 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(place)) - 1
+    last = np.append(first, len(place))[1:] - 1
     return place[first], place[last] + n[last] - place[first], item[first]
 
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import connected_components
+from shoplens.llm.components import connected_components, tie
 from shoplens.sources.checkpoints import materialize
 
 #: Vectors that the centres and codewords are fitted on, and the size aimed at for a list.
@@ -93,23 +93,6 @@ def _rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _root(parent: np.ndarray) -> np.ndarray:
-    while (up := parent[parent]).tolist() != parent.tolist():
-        parent = up
-    return parent
-
-
-def _tie(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Joins the components of each a[i] and b[i]; every node points to its component's first."""
-    while len(a):
-        x, y = parent[a], parent[b]
-        a, b = a[x != y], b[x != y]
-        x, y = x[x != y], y[x != y]
-        np.minimum.at(parent, np.maximum(x, y), np.minimum(x, y))
-        parent = _root(parent)
-    return parent
-
-
 def _search(queries: pa.Table, stored: pa.Table, quantiser: Quantiser, cosine: float) -> pa.Table:
     """For each query the number of vectors it is linked with here, and an edge that ties it to its component."""
     nothing = pa.table({"id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "to": pa.array([], pa.int64())})
@@ -138,7 +121,7 @@ def _search(queries: pa.Table, stored: pa.Table, quantiser: Quantiser, cosine: f
             good = (np.einsum("ij,ij->i", q[a], y[b]) >= cosine) & (qid[a] != yid[b])
             a, b = a[good], b[good]
             np.add.at(linked, qat[a], weight[b])
-            parent = _tie(parent, qat[a], yat[b])
+            parent = tie(parent, qat[a], yat[b])
     some = np.flatnonzero((linked > 0) | (parent != np.arange(len(ids))))
     return pa.table({"id": pa.array(ids[some]), "n": pa.array(linked[some]), "to": pa.array(ids[parent[some]])})
 
