@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 NO_PAIR = 1 << 60
 #: Words, and pieces between spaces, whose ids a task remembers.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 SPACE = r"\t-\r\x85\p{Z}"
 SIGNS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 SPACES, SEPARATORS = regex.compile(f"[{SPACE}]+"), regex.compile("[\x1c-\x1f]")
@@ -209,7 +209,9 @@ class Vocabulary:
         words = {piece: self._split(piece) for piece in new}
         self.merged.update(self.merge_words([*(set(chain.from_iterable(words.values())) - self.merged.keys())]))
         ids = self.merged.__getitem__
-        self.known.update((piece, tuple(chain.from_iterable(map(ids, own)))) for piece, own in words.items())
+        self.known.update(
+            (piece, ids(own[0]) if len(own) == 1 else tuple(chain.from_iterable(map(ids, own)))) for piece, own in words.items()
+        )
         ids = self.known.__getitem__
         return [
             [*chain.from_iterable((p,) if isinstance(p, int) else chain.from_iterable(map(ids, p)) for p in text)]
@@ -258,26 +260,38 @@ def read_vocabulary(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode(text: Column, definition: str) -> Column:
-    """The token ids (array of int) of each text."""
+def _encoded(column: pa.Array, known: Vocabulary) -> pa.Array:
+    slices = (column.slice(at, 100).to_pylist() for at in range(0, len(column), 100))
+    parts = [np.array(ids, np.int32) for texts in slices for ids in known.encode_all(texts)]
+    offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*parts, np.zeros(0, np.int32)]))
+
+
+def _decoded(column: pa.Array, known: Vocabulary) -> pa.Array:
+    texts = []
+    for at in range(0, len(column), 500):
+        part = column.slice(at, 500)
+        lengths = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        texts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, known.strings.take(part.flatten())), " "))
+    return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
-    def ids(column: pa.Array) -> pa.Array:
-        known = vocabulary(definition)
-        slices = (column.slice(at, 250).to_pylist() for at in range(0, len(column), 250))
-        parts = [np.array(ids, np.int32) for texts in slices for ids in known.encode_all(texts)]
-        offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*parts, np.zeros(0, np.int32)]))
 
-    return F.arrow_udf(ids, "array<int>")(text)
+def encode(text: Column, definition: str) -> Column:
+    """The token ids (array of int) of each text."""
+    return F.arrow_udf(lambda column: _encoded(column, vocabulary(definition)), "array<int>")(text)
 
 
 def decode(ids: Column, definition: str) -> Column:
     """The text that token ids stand for: the tokens' strings, special ones included, joined by spaces."""
+    return F.arrow_udf(lambda column: _decoded(column, vocabulary(definition)), "string")(ids)
 
-    def texts(column: pa.Array) -> pa.Array:
-        strings = vocabulary(definition).strings.take(column.flatten())
-        lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, strings), " ")
 
-    return F.arrow_udf(texts, "string")(ids)
+def encode_and_decode(text: Column, definition: str) -> Column:
+    """Struct of ``ids`` and the text ``decoded`` from them, made by one Python worker instead of two."""
+
+    def both(column: pa.Array) -> pa.Array:
+        ids = _encoded(column, vocabulary(definition))
+        return pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary(definition))], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids:array<int>,decoded:string>")(text)

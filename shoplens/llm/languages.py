@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 SEED = 20_011
 #: Texts are read in pieces, so a long one needs no more memory than a short one.
-PIECE, CHUNK = 200_000, 1_000_000
+PIECE, CHUNK = 200_000, 500_000
+#: Numbers in the table of texts by character groups that is worked on at once.
+CELLS = 1 << 21
 UNKNOWN = "und"
 MAX_LANGUAGES = 8_192
 
@@ -82,7 +84,7 @@ def text_vectors(texts: list[str | None], groups: np.ndarray | None = None) -> n
         keys = ((dense[:-2] * n + dense[1:-1]) * n + dense[2:])[middle]
         if not len(keys):
             continue
-        if n**3 <= 1 << 22:
+        if n**3 <= 1 << 20:
             there = np.bincount(keys, minlength=n**3) > 0
             distinct = np.flatnonzero(there)
             column = (np.cumsum(there) - 1)[keys]
@@ -92,8 +94,9 @@ def text_vectors(texts: list[str | None], groups: np.ndarray | None = None) -> n
         row = np.repeat(local, lengths)[1:-1][middle]
         letters = _letter_vectors(alphabet)
         first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-        for at in range(0, len(distinct), 1 << 13):  # texts in large alphabets have very many groups
-            part = distinct[at : at + (1 << 13)]
+        width = max(256, CELLS // len(rows))
+        for at in range(0, len(distinct), width):  # texts in large alphabets have very many groups
+            part = distinct[at : at + width]
             own = slice(None) if len(part) == len(distinct) else (column >= at) & (column < at + len(part))
             counts = np.bincount(row[own] * len(part) + column[own] - at, minlength=len(rows) * len(part))
             bound = first[part // (n * n)] * second[part // n % n] * letters[part % n]

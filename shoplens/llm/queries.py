@@ -98,8 +98,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to token ids and decoded again; the vocabulary's folder defaults to TOKENIZER_DIR."""
     definition = bpe.read_vocabulary(spark, vocabulary_path(tokenizer_dir))
-    encoded = table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), definition))
+    both = bpe.encode_and_decode(F.col("text"), definition)
+    decoded = table(spark, data_dir, "documents").select("doc_id", both.alias("t")).select("doc_id", "t.*")
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
