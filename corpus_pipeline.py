@@ -39,9 +39,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with the text they decode to."""
     definition = bpe.read_vocabulary(spark, vocabulary_path())
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), definition).alias("token_ids"))
-    return encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded": bpe.decode(F.col("token_ids"), definition)}
+    both = bpe.encode_and_decode(F.col("text"), definition)
+    encoded = docs.select("doc_id", "lang", "source", both.alias("t"))
+    return encoded.select(
+        "doc_id", "lang", "source", F.col("t.ids").alias("token_ids"), F.size("t.ids").cast("long").alias("n_tokens"), "t.decoded"
     )
 
 
