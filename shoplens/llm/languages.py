@@ -26,6 +26,8 @@ SEED = 20_011
 PIECE, CHUNK = 200_000, 500_000
 #: Numbers in the table of texts by character groups that is worked on at once.
 CELLS = 1 << 21
+#: Character groups whose vectors are held at once.
+BOUND = 2_048
 UNKNOWN = "und"
 MAX_LANGUAGES = 8_192
 
@@ -94,7 +96,7 @@ def text_vectors(texts: list[str | None], groups: np.ndarray | None = None) -> n
         row = np.repeat(local, lengths)[1:-1][middle]
         letters = _letter_vectors(alphabet)
         first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-        width = max(256, CELLS // len(rows))
+        width = min(BOUND, max(256, CELLS // len(rows)))
         for at in range(0, len(distinct), width):  # texts in large alphabets have very many groups
             part = distinct[at : at + width]
             own = slice(None) if len(part) == len(distinct) else (column >= at) & (column < at + len(part))
@@ -109,9 +111,9 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> di
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            names, group = np.unique(np.array(batch.column(1).to_pylist(), object), return_inverse=True)
-            for name, vector in zip(names, text_vectors(batch.column(0).to_pylist(), group)):
+        for part in (batch.slice(at, 1_000) for batch in batches for at in range(0, len(batch), 1_000)):
+            names, group = np.unique(np.array(part.column(1).to_pylist(), object), return_inverse=True)
+            for name, vector in zip(names, text_vectors(part.column(0).to_pylist(), group)):
                 sums[name] = sums.get(name, 0) + np.rint(vector).astype(np.int64)
         for name, vector in sums.items():
             yield pa.RecordBatch.from_arrays(

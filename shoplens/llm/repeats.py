@@ -35,7 +35,7 @@ from shoplens.sources.locations import run_folder
 
 LENGTH, ANCHOR = 400, 64
 #: Starts looked at together, and stretches that one task lines up.
-PIECE, STRETCHES = 1 << 20, 20_000
+PIECE, STRETCHES = 1 << 19, 20_000
 ANCHORS = "array<struct<anchor:long,stretch:long,at:int,first:int,last:int>>"
 PLACE_BITS = 22
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes worked on at once; a text longer than that is hashed in pieces cut between words.
-PIECE = 1 << 21
+PIECE = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 _powers: tuple[np.ndarray, np.ndarray] | None = None
 
@@ -92,7 +92,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> t
     return np.concatenate(found), np.searchsorted(np.concatenate(places), offsets)
 
 
-def hashed_groups(column: pa.Array, is_word: np.ndarray, size: int = 2 * PIECE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def hashed_groups(column: pa.Array, is_word: np.ndarray, size: int = 4 * PIECE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """:func:`word_hashes` for one group of texts after another, each of about ``size`` bytes or one long text."""
     data, offsets = utf8(column)
     row = 0
