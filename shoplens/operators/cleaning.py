@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.times import parse_time
 from shoplens.operators.orders import valid_status_orders
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources.schemas import ORDER_TIME_COLUMNS
 
 
@@ -51,9 +52,10 @@ def tag_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every raw order row with ``valid`` and the ordered list of ``reasons`` it is unusable.
 
     The customer check is a left join against the distinct customer ids, so
-    repeated customers never multiply orders.
+    repeated customers never multiply orders.  Those ids are written out first, so
+    that Spark can split a customer with very many orders in the join.
     """
-    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    known = materialize(customers.select("customer_id").distinct()).withColumn("_known", F.lit(True))
     tagged = orders.join(known, "customer_id", "left")
     reasons = F.filter(
         F.array(

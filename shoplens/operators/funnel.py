@@ -8,12 +8,13 @@ The first rate is orders per customer, so it can exceed 100%.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import percent
 from shoplens.operators.clv import customer_rows
 from shoplens.operators.orders import is_delivered
+from shoplens.sources.checkpoints import materialize
 
 FUNNEL_COLUMNS = ["total_customers", "total_orders", "delivered_orders", "order_rate", "delivery_rate"]
 
@@ -47,23 +48,28 @@ def order_funnel(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return conversion_rates(funnel_counts(orders, customers))
 
 
-def order_funnel_approx(orders: DataFrame, customers: DataFrame, rsd: float = 0.0075) -> DataFrame:
-    """The funnel with HyperLogLog++ distinct counts: one pass per table, no shuffle of keys.
+def order_funnel_approx(orders: DataFrame, customers: DataFrame, lg_k: int = 15) -> DataFrame:
+    """The funnel with HyperLogLog distinct counts: one pass per table, no shuffle of keys.
 
-    ``rsd = 0.0075`` gives 2**15 registers (a standard error of 0.57%), so a
-    2% miss is three and a half standard errors away.
+    ``2**lg_k`` registers give a standard error of 0.6% at most, so a 2% miss is
+    over three standard errors away.
     """
-    cust = customers.agg(F.approx_count_distinct("customer_id", rsd).alias("total_customers"))
+
+    def distinct(column: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0))
+
+    cust = customers.agg(distinct(F.col("customer_id")).alias("total_customers"))
     ords = orders.agg(
-        F.approx_count_distinct("order_id", rsd).alias("total_orders"),
-        F.approx_count_distinct(F.when(is_delivered(), F.col("order_id")), rsd).alias("delivered_orders"),
+        distinct(F.col("order_id")).alias("total_orders"),
+        distinct(F.when(is_delivered(), F.col("order_id"))).alias("delivered_orders"),
     )
     return conversion_rates(F.broadcast(cust).crossJoin(ords))
 
 
 def order_funnel_by_state(orders: DataFrame, customers: DataFrame, by: str = "customer_state") -> DataFrame:
     """The funnel per customer state as written; null states and unknown customers are left out."""
-    states = customer_rows(customers).select("customer_id", by).where(F.col(by).isNotNull())
+    # Written out first, so that Spark can split a customer with very many orders in the join.
+    states = materialize(customer_rows(customers).select("customer_id", by).where(F.col(by).isNotNull()))
     cust = states.groupBy(by).agg(F.count(F.lit(1)).alias("customers"))
     flags = order_flags(orders)
     pairs = orders.select("order_id", "customer_id").distinct().join(flags, "order_id")

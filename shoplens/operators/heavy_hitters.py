@@ -1,58 +1,22 @@
-"""Frequent values in one bounded-memory pass (Misra-Gries summaries).
-
-Each task keeps at most ``k`` counters while it reads its rows, merging one
-Arrow batch of value counts at a time and, when more than ``k`` values are
-tracked, subtracting the ``(k+1)``-th largest count from all of them.  That
-undercounts any value by at most ``rows_in_task / (k + 1)``.  The per-task
-summaries (at most ``k`` rows each) are summed by Spark, so an estimate is
-low by at most ``N / (k + 1)`` over ``N`` rows in total.  Any value with a true
-share of ``min_share`` is certain to survive; values are reported when their
-estimated share is at least three quarters of ``min_share``, so with
-``k >= 8 / min_share`` every value at ``min_share`` is reported and none below
-half of it.
-"""
+"""Frequent values in one bounded-memory pass, with Spark's own frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOTAL = "\u0000rows"
-
-
-def _summaries(key: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counters = counters.add(batch[key].value_counts(dropna=True), fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame(
-            {"value": [*counters.index.astype(str), _TOTAL], "count": [*counters.astype("int64").tolist(), rows]}
-        )
 
-    return run
-
-
-def frequent_values(df: DataFrame, key: str, min_share: float = 0.01, k: int = 2000, name: str = "count") -> DataFrame:
+def frequent_values(df: DataFrame, key: str, min_share: float = 0.01, k: int = 10_000, name: str = "count") -> DataFrame:
     """Values of ``key`` holding at least ``min_share`` of all rows, with estimated counts and shares.
 
-    Rows with a null key count towards the total but are never reported.
+    The sketch tracks at most ``k`` values.  Values are reported from three quarters
+    of ``min_share`` on, so none that holds ``min_share`` is missed.  Rows with a null
+    key count towards the total but are never reported.
     """
-    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
-        _summaries(key, k), "value string, count long"
-    )
-    summed = summaries.groupBy("value").agg(F.sum("count").alias("count"))
-    total = summed.where(F.col("value") == _TOTAL).select(F.col("count").alias("_n"))
-    est = summed.where(F.col("value") != _TOTAL).crossJoin(F.broadcast(total))
+    most = int(2 / min_share)
+    sketched = df.agg(F.expr(f"approx_top_k(`{key}`, {most}, {max(k, most)})").alias("_top"), F.count(F.lit(1)).alias("_n"))
+    found = sketched.select("_n", F.inline("_top"))
     share = F.col("count") / F.col("_n")
-    threshold = 0.75 * min_share
-    return est.where(share >= threshold).select(
-        F.col("value").alias(key), F.col("count").alias(name), share.alias("share")
+    return found.where(F.col("item").isNotNull() & (share >= 0.75 * min_share)).select(
+        F.col("item").alias(key), F.col("count").alias(name), share.alias("share")
     )

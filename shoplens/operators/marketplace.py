@@ -94,7 +94,8 @@ def seller_revenue_ranking(items: DataFrame, sellers: DataFrame) -> DataFrame:
         "orders",
         F.try_divide(F.col("_rev").cast("double"), F.col("_total").cast("double")).alias("share"),
     )
-    return ordered_positions(ranked, [F.col("revenue").desc(), F.col("seller_id").asc()], "rank")
+    placed = ordered_positions(ranked, [F.col("revenue").desc(), F.col("seller_id").asc()], "rank")
+    return placed.withColumn("rank", F.col("rank").cast("int"))
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame, tolerance: float = 0.01) -> DataFrame:

@@ -170,11 +170,8 @@ def delivered_order_count(orders: DataFrame, items: DataFrame, customers: DataFr
     """
     pairs = delivered_orders(orders).select("order_id", "customer_id").distinct()
     with_items = pairs.join(items.select("order_id").distinct(), "order_id", "left_semi")
-    return (
-        known_customers(with_items, customers)
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("order_count"))
-    )
+    counts = with_items.groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count"))
+    return known_customers(counts, customers)
 
 
 PREVIEW_ORDER = [

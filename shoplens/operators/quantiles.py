@@ -30,7 +30,6 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 DEFAULT_ACCURACY = 10_000
 MAX_SLICE = 100_000
-MAX_ROUNDS = 6
 GRID = 1000
 _GRID_PROBS = [i / GRID for i in range(GRID + 1)]
 # Bracket tables with at most this many (group, probability) rows are broadcast.
@@ -75,6 +74,7 @@ def exact_quantiles(
                     "below": 0,
                     "inside": int(n),
                     "stuck": False,
+                    "margin": 2.0 / accuracy + 1.0 / GRID,
                 }
             )
     schema = StructType(
@@ -97,8 +97,7 @@ def exact_quantiles(
     def key(t):
         return (t["group"], t["p"])
 
-    margin = 2.0 / accuracy + 1.0 / GRID
-    for _ in range(MAX_ROUNDS):
+    while True:
         active = [t for t in targets if t["inside"] > max_slice and not t["stuck"]]
         if not active:
             break
@@ -110,8 +109,8 @@ def exact_quantiles(
         proposals = []
         for t in active:
             grid = sketches[key(t)]
-            rel_lo = (t["k"] - t["below"]) / t["inside"] - margin
-            rel_hi = (t["k"] + 1 - t["below"]) / t["inside"] + margin
+            rel_lo = (t["k"] - t["below"]) / t["inside"] - t["margin"]
+            rel_hi = (t["k"] + 1 - t["below"]) / t["inside"] + t["margin"]
             lo = grid[max(0, math.floor(rel_lo * GRID))]
             hi = grid[min(GRID, math.ceil(rel_hi * GRID))]
             proposals.append({**t, "lo": float(lo), "hi": float(hi)})
@@ -127,9 +126,12 @@ def exact_quantiles(
             below, upto = counts[key(prop)]
             old = by_key[key(prop)]
             valid = below <= prop["k"] and upto >= min(prop["k"] + 2, prop["n"])
-            if valid and upto - below < old["inside"]:
+            if not valid:  # the sketch was further off than stated: look wider
+                old["margin"] *= 4
+                old["stuck"] = old["margin"] > 1
+            elif upto - below < old["inside"]:
                 old.update(lo=prop["lo"], hi=prop["hi"], below=int(below), inside=int(upto - below))
-            else:
+            else:  # what is left are ties, which the last pass groups
                 old["stuck"] = True
     if not targets:
         return spark.createDataFrame([], StructType(group_fields + [StructField("probability", DoubleType()), StructField("n", LongType()), StructField("cut", DoubleType())]))

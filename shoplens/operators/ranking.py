@@ -34,4 +34,4 @@ def ordered_positions(df: DataFrame, order_by: list[Column], name: str = "rank")
     )
     numbered = sorted_df.join(F.broadcast(offsets), "_part")
     pos = F.coalesce("_offset", F.lit(0)) + (F.col("_seq") - F.col("_first")) + 1
-    return numbered.select(*df.columns, pos.cast("int").alias(name))
+    return numbered.select(*df.columns, pos.cast("long").alias(name))

@@ -20,7 +20,8 @@ SCORE_PROBS = (0.2, 0.4, 0.6, 0.8)
 
 def person_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per dated order of a known customer: person, order_id, purchase_ts, revenue (decimal, 0 without items)."""
-    people = customer_rows(customers).select("customer_id", "customer_unique_id")
+    # Written out first, so that Spark can split a customer with very many orders in the join.
+    people = materialize(customer_rows(customers).select("customer_id", "customer_unique_id"))
     heads = order_heads(orders).where(F.col("purchase_ts").isNotNull())
     totals = order_totals(items).select("order_id", "revenue")
     return (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,43 +25,57 @@ STORED_TABLES = {
 }
 
 
+SCHEMAS = {table: schema for table, (_, schema) in STORED_TABLES.items()}
+
+
 def store_name(data_dir: str) -> str:
-    """A catalog database name tied to one export folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"shop_{digest}"
+    """A catalog database name tied to the address of one export folder, as given."""
+    return f"shop_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def store_folder(spark: SparkSession, data_dir: str) -> str:
+    return f"{shared_root(spark)}/shoplens/tables/{store_name(data_dir)}"
+
 
+def _row_counts(spark: SparkSession, store: str) -> dict[str, int]:
+    return {t: catalog.stored_table(spark, store, t, schema).count() for t, schema in SCHEMAS.items()}
 
-def create_stored_tables(spark: SparkSession, database: str) -> dict[str, str]:
-    """Creates the database and the three typed tables if missing; returns qualified names."""
-    root = f"{shared_root(spark)}/shoplens/tables/{database}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
-    names = {}
-    for table, (_, schema) in STORED_TABLES.items():
-        qualified = f"{database}.{table}"
-        catalog.table_create(spark, qualified, schema, f"{root}/{table}")
-        names[table] = qualified
-    return names
+
+def _load(spark: SparkSession, data_dir: str) -> None:
+    ex = Exports(spark, data_dir)
+    sources = {t: ex[source] for t, (source, _) in STORED_TABLES.items()}
+    catalog.replace_tables(spark, store_folder(spark, data_dir), sources, SCHEMAS)
 
 
 def load_tables_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creates the typed tables and fills them from the exports only when all three are empty.
 
+    All three are loaded or none: a load that stopped midway counts as not begun.
     Returns one row per table: rows found before, whether this run loaded, rows after.
     """
-    ex = Exports(spark, data_dir)
-    names = create_stored_tables(spark, store_name(data_dir))
-    before = {names[t]: catalog.table_row_count(spark, names[t]) for t in STORED_TABLES}
-    sources = {names[t]: ex[src] for t, (src, _) in STORED_TABLES.items()}
-    loaded = catalog.load_if_empty(spark, sources, before)
-    rows = [(t, before[names[t]], loaded, catalog.table_row_count(spark, names[t])) for t in STORED_TABLES]
+    store = store_folder(spark, data_dir)
+    before = _row_counts(spark, store)
+    load = not any(before.values())
+    if load:
+        _load(spark, data_dir)
+    catalog.register_tables(spark, store_name(data_dir), store, SCHEMAS)
+    after = _row_counts(spark, store) if load else before
+    rows = [(t, before[t], load, after[t]) for t in STORED_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, loaded boolean, rows_after bigint")
 
 
+def replace_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the three stored tables together with the exports; returns the stored item lines."""
+    _load(spark, data_dir)
+    store = store_folder(spark, data_dir)
+    catalog.register_tables(spark, store_name(data_dir), store, SCHEMAS)
+    return catalog.stored_table(spark, store, "order_items", ORDER_ITEMS)
+
+
 def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three stored tables of an export folder, loading them first if they are empty."""
-    load_tables_once(spark, data_dir).collect()
-    database = store_name(data_dir)
-    return {t: spark.table(f"{database}.{t}") for t in STORED_TABLES}
+    load_tables_once(spark, data_dir)
+    return {t: catalog.stored_table(spark, store_folder(spark, data_dir), t, schema) for t, schema in SCHEMAS.items()}
 
 
 def delivered_clv_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
-"""Stored tables: typed external Parquet tables in the session catalog.
+"""Stored tables: sets of typed Parquet tables that change together.
 
-Each table lives in a folder under the shared output root, so its rows
-outlive the session and a later session re-registers the same files.
+A store is a folder under the shared output root.  Every load writes all its tables
+into a new folder and then, last of all, one row that names this folder.  Readers
+follow the latest such row, so they see the old tables or the new ones, whole,
+wherever a load stops.  The catalog's tables are pointed at the same files.
 """
 
 from __future__ import annotations
 
-import logging
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
+from shoplens.sources.locations import new_run_name
 
 
 def _ddl(schema: StructType) -> str:
@@ -23,33 +25,42 @@ def table_create(spark: SparkSession, name: str, schema: StructType, location: s
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
 
 
-def table_is_empty(spark: SparkSession, name: str) -> bool:
-    return spark.table(name).isEmpty()
-
-
-def table_row_count(spark: SparkSession, name: str) -> int:
-    spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name).count()
-
-
-def table_append(df: DataFrame, name: str) -> None:
-    """Appends rows to a stored table, by column name."""
-    spark = df.sparkSession
-    target = spark.table(name)
-    df.select(*[df[c].cast(target.schema[c].dataType).alias(c) for c in target.columns]).write.insertInto(name)
-
-
-def load_if_empty(spark: SparkSession, sources: dict[str, DataFrame], before: dict[str, int]) -> bool:
-    """Loads every source into its table only if all tables are empty; otherwise loads none.
-
-    ``before`` holds the row counts found before the load.  A table set where
-    only some tables hold rows is left alone (a warning is logged): loading
-    the empty ones would mix two loads.
-    """
-    if any(before.values()):
-        if not all(before.values()):
-            log.warning("some target tables hold rows and others are empty; nothing is loaded: %s", before)
-        return False
-    for name, df in sources.items():
-        table_append(df, name)
-    return True
+def current_load(spark: SparkSession, store: str) -> str | None:
+    """The folder of the latest finished load, or None before the first."""
+    try:
+        loads = spark.read.parquet(f"{store}/finished")
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return loads.agg(F.max_by("folder", F.struct("number", "folder"))).first()[0]
+
+
+def stored_table(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
+    """A table of the latest finished load; empty before the first."""
+    folder = current_load(spark, store)
+    return spark.read.schema(schema).parquet(f"{folder}/{name}") if folder else spark.createDataFrame([], schema)
+
+
+def replace_tables(spark: SparkSession, store: str, tables: dict[str, DataFrame], schemas: dict[str, StructType]) -> None:
+    """Replaces all tables of the store together; earlier files stay where they are."""
+    folder = f"{store}/{new_run_name()}"
+    for name, df in tables.items():
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schemas[name].fields]).write.parquet(f"{folder}/{name}")
+    before = 0
+    if current_load(spark, store):
+        before = spark.read.parquet(f"{store}/finished").agg(F.max("number")).first()[0]
+    row = spark.createDataFrame([(before + 1, folder)], "number long, folder string")
+    row.coalesce(1).write.mode("append").parquet(f"{store}/finished")
+
+
+def register_tables(spark: SparkSession, database: str, store: str, schemas: dict[str, StructType]) -> None:
+    """Points the catalog's tables at the latest finished load, or at empty folders before the first."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    folder = current_load(spark, store) or f"{store}/empty"
+    for name, schema in schemas.items():
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{folder}/{name}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
+        else:
+            table_create(spark, f"{database}.{name}", schema, f"{folder}/{name}")

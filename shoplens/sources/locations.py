@@ -25,7 +25,12 @@ def shared_root(spark: SparkSession) -> str:
     return conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def new_run_name() -> str:
+    """A name that no other run has."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder for one run of ``job``."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_root(spark)}/shoplens/{job}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/shoplens/{job}/{new_run_name()}"

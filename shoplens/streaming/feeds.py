@@ -26,8 +26,9 @@ def stream_files(
 
 
 def stream_export(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The export ``{data_dir}/{name}.parquet`` read as a stream."""
-    return stream_files(spark, data_dir, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+    """The export ``{data_dir}/{name}.parquet``, one file or a folder of part files, read as a stream."""
+    # Written as a pattern, the address may name a file as well as a folder.
+    return stream_files(spark, f"{data_dir.rstrip('/')}/{name}[.]parquet", SCHEMAS[name], None, max_files_per_trigger)
 
 
 def append_facts(stream: DataFrame, keys: list[str] | None, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -7,8 +7,10 @@ continues where it stopped.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -94,12 +96,14 @@ def daily_revenue_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataF
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder of written Parquet files exists."""
+    """Whether a folder of written Parquet files exists; other errors of the storage are raised."""
     try:
         spark.read.parquet(folder)
         return True
-    except Exception:  # a missing path is reported as an analysis error
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def current_clv(spark: SparkSession, state: str) -> DataFrame:
@@ -169,11 +173,13 @@ def clv_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataFrame:
 
     progress_dir = f"{state}/clv_progress"
     done = {"orders": -1, "order_items": -1, "customers": -1}
-    version = 0
     if _exists(spark, progress_dir):
-        for r in spark.read.parquet(progress_dir).groupBy("source").agg(F.max("batch").alias("b"), F.max("version").alias("v")).collect():
+        for r in spark.read.parquet(progress_dir).groupBy("source").agg(F.max("batch").alias("b")).collect():
             done[r.source] = r.b
-            version = max(version, r.v + 1)
+    # The log itself says which versions are taken: a run may have stopped before it noted its progress.
+    version = 0
+    if _exists(spark, f"{state}/clv_log"):
+        version = spark.read.parquet(f"{state}/clv_log").agg(F.coalesce(F.max("version") + 1, F.lit(0))).first()[0]
     t_orders, b_orders = _touched_since(spark, state, "orders", done["orders"], ["customer_id"])
     t_items, b_items = _touched_since(spark, state, "order_items", done["order_items"], ["order_id"])
     t_customers, b_customers = _touched_since(spark, state, "customers", done["customers"], ["customer_id"])
@@ -276,6 +282,12 @@ def order_status_upsert(spark: SparkSession, orders: DataFrame, state: str) -> D
     return log.groupBy("order_id").agg(latest.alias("_r")).select("_r.*")
 
 
+def finished_attempts(spark: SparkSession, state: str, kind: str) -> DataFrame:
+    """The ``live`` or ``quarantine`` rows of :func:`late_order_quarantine`, each once."""
+    rows = spark.read.parquet(f"{state}/{kind}").withColumn("attempt", F.col("attempt").cast("string"))
+    return rows.join(spark.read.parquet(f"{state}/high_water").select("attempt"), "attempt", "left_semi").drop("attempt", "batch")
+
+
 def late_order_quarantine(spark: SparkSession, orders: DataFrame, state: str, allowed_lateness_days: int = 3) -> DataFrame:
     """Routes each micro-batch of orders to the live table or, when it arrives late, to a quarantine.
 
@@ -283,26 +295,29 @@ def late_order_quarantine(spark: SparkSession, orders: DataFrame, state: str, al
     older than the latest purchase time of all earlier micro-batches (the
     high-water mark), or when it has no usable purchase time.  Live rows feed
     the aggregates; quarantined rows keep their reason and can be replayed.
-    The high-water mark of each batch is written beside the outputs, so a
-    restarted query routes the same way.
+    The high-water mark of each batch is written after its outputs and names the
+    attempt that wrote them, so a restarted query routes the same way and what an
+    unfinished attempt left behind is never read.
     """
     marks = f"{state}/high_water"
 
     def route(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.withColumn("purchase_ts", parse_time("order_purchase_timestamp"))
-        previous = None
+        previous, attempt = None, uuid.uuid4().hex
         if _exists(spark, marks):
+            if not spark.read.parquet(marks).where(F.col("batch") == batch_id).isEmpty():
+                return
             previous = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("high_water")).first()[0]
         limit = F.lit(previous).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(allowed_lateness_days)} DAYS")
         reason = F.when(F.col("purchase_ts").isNull(), F.lit("no_purchase_time"))
         if previous is not None:
             reason = reason.when(F.col("purchase_ts") < limit, F.lit("late"))
         routed = parsed.withColumn("reason", reason).persist()
-        routed.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(f"{state}/live/batch={batch_id}")
-        routed.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{state}/quarantine/batch={batch_id}")
+        routed.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(f"{state}/live/batch={batch_id}/attempt={attempt}")
+        routed.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{state}/quarantine/batch={batch_id}/attempt={attempt}")
         high = routed.agg(F.max("purchase_ts").alias("m")).first()["m"]
         top = max([t for t in (previous, high) if t is not None], default=None)
-        spark.createDataFrame([(batch_id, top)], "batch long, high_water timestamp_ntz").write.mode("append").parquet(marks)
+        spark.createDataFrame([(batch_id, top, attempt)], "batch long, high_water timestamp_ntz, attempt string").write.mode("append").parquet(marks)
         routed.unpersist()
 
     q = (
@@ -314,4 +329,4 @@ def late_order_quarantine(spark: SparkSession, orders: DataFrame, state: str, al
     q.awaitTermination()
     if not _exists(spark, f"{state}/quarantine"):
         return spark.createDataFrame([], StructType(SHOP_ORDERS.fields + [StructField("purchase_ts", TimestampNTZType()), StructField("reason", StringType())]))
-    return spark.read.parquet(f"{state}/quarantine").drop("batch")
+    return finished_attempts(spark, state, "quarantine")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import models
 from shoplens.plans import model_jobs, storage_jobs
+from shoplens.sources import catalog
 
 
 def test_confusion_and_report_on_a_small_case(spark):
@@ -66,3 +67,28 @@ def test_load_tables_once_loads_all_or_nothing(spark, sf001):
         assert r.rows_before == r.rows_after == first[name].rows_after
     orders = spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
     assert second["orders"].rows_after == orders
+
+
+def test_a_load_that_stops_midway_is_done_again_whole(spark, sf001, tmp_path, monkeypatch):
+    # A folder of part files for each table, as large exports arrive.
+    for name in ("shop_orders", "order_items", "customers"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    written, cast = [], catalog.replace_tables
+
+    def stop_after_the_first(spark, store, tables, schemas):
+        first = next(iter(tables))
+        tables[first].write.parquet(f"{store}/unfinished/{first}")
+        written.append(first)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(catalog, "replace_tables", stop_after_the_first)
+    with pytest.raises(RuntimeError):
+        storage_jobs.load_tables_once(spark, str(tmp_path))
+    monkeypatch.setattr(catalog, "replace_tables", cast)
+    rows = storage_jobs.load_tables_once(spark, str(tmp_path)).collect()
+    assert written and all(r.loaded and r.rows_before == 0 < r.rows_after for r in rows)
+    assert storage_jobs.clv_delivered(spark, str(tmp_path)).count() > 0
+    lines = storage_jobs.replace_stored_tables(spark, str(tmp_path))
+    assert lines.count() == spark.read.parquet(f"{sf001}/order_items.parquet").count()
+    database = storage_jobs.store_name(str(tmp_path))
+    assert spark.table(f"{database}.order_items").count() == lines.count()

@@ -77,4 +77,4 @@ def test_frequent_values_find_every_heavy_key_within_bounds(spark):
         if c < 0.005 * n:
             assert k not in got
     for k, est in got.items():
-        assert truth[k] - n / 301 <= est <= truth[k]
+        assert abs(est - truth[k]) <= n / 301

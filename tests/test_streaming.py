@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import clv as clv_ops
 from shoplens.operators import funnel, marketplace
+from shoplens.plans import order_reports, stream_jobs
 from shoplens.sources.files import read_export
 from shoplens.sources.schemas import CUSTOMERS, ORDER_ITEMS, SHOP_ORDERS
 from shoplens.streaming import jobs
@@ -113,5 +114,14 @@ def test_late_orders_go_to_quarantine(spark, tmp_path):
     stream = stream_files(spark, feed, SHOP_ORDERS, max_files_per_trigger=1)
     quarantined = jobs.late_order_quarantine(spark, stream, str(tmp_path / "state"), allowed_lateness_days=3)
     assert sorted((r.order_id, r.reason) for r in quarantined.collect()) == [("d", "late"), ("e", "no_purchase_time")]
-    live = spark.read.parquet(str(tmp_path / "state" / "live"))
+    live = jobs.finished_attempts(spark, str(tmp_path / "state"), "live")
     assert sorted(r.order_id for r in live.collect()) == ["a", "b", "c"]
+
+
+def test_streams_read_exports_that_are_folders_and_files(spark, sf001, tmp_path):
+    for name in ("shop_orders", "order_items", "customers"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    expected = _rows(order_reports.order_funnel(spark, sf001))
+    assert _rows(stream_jobs.order_funnel_stream(spark, str(tmp_path))) == expected
+    assert _rows(stream_jobs.order_funnel_stream(spark, sf001)) == expected
+    assert stream_jobs.order_status_upsert(spark, str(tmp_path)).count() > 0
