@@ -34,10 +34,14 @@ def label_by_cuts(clv: DataFrame, cuts_row: DataFrame, labels: tuple[str, str, s
     return clv.crossJoin(F.broadcast(cuts_row)).withColumn("clv_segment", seg).drop("c1", "c2")
 
 
+def with_segment(clv: DataFrame, probs: tuple[float, float] = SEGMENT_PROBS, labels=SEGMENT_LABELS) -> DataFrame:
+    """All columns of the CLV table with ``clv_segment``, cut at the exact interpolated quantiles."""
+    return label_by_cuts(clv, quantile_row(clv, "clv", probs, ("c1", "c2")), labels)
+
+
 def clv_segments(clv: DataFrame, probs: tuple[float, float] = SEGMENT_PROBS, labels=SEGMENT_LABELS) -> DataFrame:
-    """customer_id, clv and clv_segment, cut at the exact interpolated quantiles."""
-    cuts = quantile_row(clv, "clv", probs, ("c1", "c2"))
-    return label_by_cuts(clv.select("customer_id", "clv"), cuts, labels)
+    """customer_id, clv and clv_segment of :func:`with_segment`."""
+    return with_segment(clv, probs, labels).select("customer_id", "clv", "clv_segment")
 
 
 def clv_segments_approx(clv: DataFrame, probs: tuple[float, float] = SEGMENT_PROBS, labels=SEGMENT_LABELS) -> DataFrame:
@@ -55,10 +59,9 @@ def segment_counts(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("clv_segment").agg(F.count(F.lit(1)).alias("customer_count"))
 
 
-def segment_summary(segmented: DataFrame, clv: DataFrame, places: int = 2) -> DataFrame:
+def segment_summary(segmented: DataFrame, places: int = 2) -> DataFrame:
     """Per segment: mean order count, order value, active years and CLV (rounded half to even) and the CLV count."""
-    rows = segmented.select("customer_id", "clv_segment").join(clv, "customer_id")
-    agg = rows.groupBy("clv_segment").agg(
+    agg = segmented.groupBy("clv_segment").agg(
         F.avg("order_count").alias("avg_order_count"),
         F.avg("avg_order_value").alias("avg_order_value"),
         F.avg("active_years").alias("avg_active_years"),

@@ -69,7 +69,7 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     clv = all_orders_clv_table(spark, data_dir)
-    return segments.segment_summary(segments.clv_segments(clv), clv)
+    return segments.segment_summary(segments.with_segment(clv))
 
 
 def clv_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,7 @@ def clv_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     clv = all_orders_clv_table(spark, data_dir)
-    seg = segments.clv_segments(clv).select("customer_id", "clv_segment")
-    rows = models.complete_rows(seg.join(clv.drop("clv"), "customer_id"), models.SEGMENT_FEATURES)
+    rows = models.complete_rows(segments.with_segment(clv).drop("clv"), models.SEGMENT_FEATURES)
     return materialize(models.train_test_split(rows))
 
 
