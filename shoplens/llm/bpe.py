@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 NO_PAIR = 1 << 60
 #: Words, and pieces between spaces, whose ids a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
+#: Texts whose ids and decoded text a task holds at once.
+TOGETHER = 500
 SPACE = r"\t-\r\x85\p{Z}"
 SIGNS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 SPACES, SEPARATORS = regex.compile(f"[{SPACE}]+"), regex.compile("[\x1c-\x1f]")
@@ -290,8 +292,10 @@ def decode(ids: Column, definition: str) -> Column:
 def encode_and_decode(text: Column, definition: str) -> Column:
     """Struct of ``ids`` and the text ``decoded`` from them, made by one Python worker instead of two."""
 
-    def both(column: pa.Array) -> pa.Array:
-        ids = _encoded(column, vocabulary(definition))
-        return pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary(definition))], ["ids", "decoded"])
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for at in range(0, len(column), TOGETHER):
+                ids = _encoded(column.slice(at, TOGETHER), vocabulary(definition))
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary(definition))], ["ids", "decoded"])
 
     return F.arrow_udf(both, "struct<ids:array<int>,decoded:string>")(text)

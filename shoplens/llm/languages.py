@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 SEED = 20_011
 #: Texts are read in pieces, so a long one needs no more memory than a short one.
-PIECE, CHUNK = 200_000, 500_000
+PIECE, CHUNK = 200_000, 250_000
 #: Numbers in the table of texts by character groups that is worked on at once.
 CELLS = 1 << 21
 #: Character groups whose vectors are held at once.

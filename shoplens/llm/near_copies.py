@@ -177,7 +177,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
         .groupBy("component", "block_a", "block_b")
         .applyInArrow(lambda group: _verified(group, percent), "a long, b long")
     )
-    found = connected_components(links)
+    # Written first, so that a task runs one Python worker at a time.
+    found = connected_components(materialize(links))
     whole = sets.join(found, F.col("id") == F.col("node"), "left").select(
         *[F.col(c).alias(f"_{c}") for c in same], F.coalesce("component", "id").alias("_component")
     )
