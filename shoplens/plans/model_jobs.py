@@ -1,7 +1,8 @@
 """Training, evaluation and scoring jobs for the segment classifier and the CLV regression.
 
-Models are saved to a new folder under the shared output root and scoring
-jobs load them back from there.
+A training job saves its model in a store that belongs to exactly the rows it was
+fitted on.  Scoring and evaluation jobs load the latest model of their rows from
+there and train only when there is none, so changed exports never meet an old model.
 """
 
 from __future__ import annotations
@@ -12,8 +13,16 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import models, segments
 from shoplens.plans.clv_reports import all_orders_clv_table
+from shoplens.sources.catalog import current_load, finish_load
 from shoplens.sources.checkpoints import materialize
-from shoplens.sources.locations import run_folder
+from shoplens.sources.locations import new_run_name, run_folder, shared_root
+
+
+def model_store(spark: SparkSession, kind: str, rows: DataFrame) -> str:
+    """The folder of all models of one kind that were fitted on these rows."""
+    digest = F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)"))
+    count, total = rows.agg(F.count(F.lit(1)), digest).first()
+    return f"{shared_root(spark)}/shoplens/models/{kind}/rows-{count}-{total}"
 
 
 def segment_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,38 +41,47 @@ def _segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(models.train_test_split(rows))
 
 
-def train_segment_classifier(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, str]:
-    """Fits the forest on train rows, saves it and returns (model, all rows, model folder)."""
-    rows = _segment_rows(spark, data_dir)
+def _fit_segments(spark: SparkSession, rows: DataFrame, store: str) -> str:
+    """Fits the forest on train rows; saves it with its predictions and quality on test rows."""
     model = models.fit_segment_classifier(rows.where(~F.col("is_test")))
-    folder = run_folder(spark, "segment_classifier")
-    model.write().save(folder)
-    return model, rows, folder
+    folder = f"{store}/{new_run_name()}"
+    model.write().save(f"{folder}/model")
+    tested = models.predict_segment(model, rows.where("is_test"))
+    tested.select("customer_id", "clv_segment", "predicted_segment").write.parquet(f"{folder}/tested")
+    confusion = materialize(models.confusion_matrix(spark.read.parquet(f"{folder}/tested")))
+    confusion.write.parquet(f"{folder}/confusion_matrix")
+    models.classification_report(confusion).write.parquet(f"{folder}/classification_report")
+    finish_load(spark, store, folder)
+    return folder
+
+
+def _fitted_segments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """All rows and the folder of the forest fitted on them, which is trained only when missing."""
+    rows = _segment_rows(spark, data_dir)
+    store = model_store(spark, "segment_classifier", rows)
+    return rows, current_load(spark, store) or _fit_segments(spark, rows, store)
 
 
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual and predicted segment of every held-out customer."""
-    model, rows, _ = train_segment_classifier(spark, data_dir)
-    tested = materialize(models.predict_segment(model, rows.where("is_test")))
-    confusion = models.confusion_matrix(tested)
-    folder = run_folder(spark, "segment_classifier_evaluation")
-    confusion.write.mode("errorifexists").parquet(f"{folder}/confusion_matrix")
-    models.classification_report(confusion).write.mode("errorifexists").parquet(f"{folder}/classification_report")
-    return tested.select("customer_id", "clv_segment", "predicted_segment")
+    """Trains and saves the forest; actual and predicted segment of every held-out customer."""
+    rows = _segment_rows(spark, data_dir)
+    folder = _fit_segments(spark, rows, model_store(spark, "segment_classifier", rows))
+    return spark.read.parquet(f"{folder}/tested")
 
 
 def segment_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.confusion_matrix(segment_classifier(spark, data_dir))
+    _, folder = _fitted_segments(spark, data_dir)
+    return models.confusion_matrix(spark.read.parquet(f"{folder}/tested"))
 
 
 def segment_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.classification_report(models.confusion_matrix(segment_classifier(spark, data_dir)))
+    return models.classification_report(segment_confusion_matrix(spark, data_dir))
 
 
 def segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the saved forest and predicts a segment for every customer with complete features."""
-    _, rows, folder = train_segment_classifier(spark, data_dir)
-    model = PipelineModel.load(folder)
+    rows, folder = _fitted_segments(spark, data_dir)
+    model = PipelineModel.load(f"{folder}/model")
     return models.predict_segment(model, rows).select("customer_id", "clv_segment", "predicted_segment")
 
 
@@ -73,30 +91,46 @@ def _regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(models.train_test_split(rows))
 
 
-def train_clv_regression(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, str]:
-    rows = _regression_rows(spark, data_dir)
+def _fit_regression(spark: SparkSession, rows: DataFrame, store: str) -> str:
+    """Fits the regression on train rows; saves it with its predictions and quality on test rows."""
     model = models.fit_clv_regression(rows.where(~F.col("is_test")))
-    folder = run_folder(spark, "clv_regression")
-    model.write().save(folder)
-    return model, rows, folder
+    folder = f"{store}/{new_run_name()}"
+    model.write().save(f"{folder}/model")
+    tested = models.predict_clv(model, rows.where("is_test"))
+    tested.select("customer_id", "clv", "predicted_clv").write.parquet(f"{folder}/tested")
+    models.regression_metrics(spark.read.parquet(f"{folder}/tested")).write.parquet(f"{folder}/metrics")
+    finish_load(spark, store, folder)
+    return folder
+
+
+def train_clv_regression(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """All rows and the folder of a regression newly fitted on them."""
+    rows = _regression_rows(spark, data_dir)
+    return rows, _fit_regression(spark, rows, model_store(spark, "clv_regression", rows))
+
+
+def _fitted_regression(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """All rows and the folder of the regression fitted on them, which is trained only when missing."""
+    rows = _regression_rows(spark, data_dir)
+    store = model_store(spark, "clv_regression", rows)
+    return rows, current_load(spark, store) or _fit_regression(spark, rows, store)
 
 
 def clv_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CLV and predicted CLV of every held-out customer; the model is saved and the test metrics written."""
-    model, rows, folder = train_clv_regression(spark, data_dir)
-    tested = materialize(models.predict_clv(model, rows.where("is_test")))
-    models.regression_metrics(tested).write.mode("errorifexists").parquet(f"{folder}-metrics")
-    return tested.select("customer_id", "clv", "predicted_clv")
+    """Trains and saves the regression; CLV and predicted CLV of every held-out customer."""
+    _, folder = train_clv_regression(spark, data_dir)
+    return spark.read.parquet(f"{folder}/tested")
 
 
 def clv_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.regression_metrics(clv_regression(spark, data_dir))
+    _, folder = _fitted_regression(spark, data_dir)
+    return models.regression_metrics(spark.read.parquet(f"{folder}/tested"))
 
 
 def clv_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the saved regression and predicts CLV for every customer; predictions are stored."""
-    _, rows, folder = train_clv_regression(spark, data_dir)
-    model = PipelineModel.load(folder)
+    rows, folder = _fitted_regression(spark, data_dir)
+    model = PipelineModel.load(f"{folder}/model")
     scored = models.predict_clv(model, rows).select("customer_id", "clv", "predicted_clv")
     out = run_folder(spark, "clv_model_scoring")
     scored.write.mode("errorifexists").parquet(out)

@@ -47,6 +47,11 @@ def replace_tables(spark: SparkSession, store: str, tables: dict[str, DataFrame]
     folder = f"{store}/{new_run_name()}"
     for name, df in tables.items():
         df.select(*[F.col(f.name).cast(f.dataType) for f in schemas[name].fields]).write.parquet(f"{folder}/{name}")
+    finish_load(spark, store, folder)
+
+
+def finish_load(spark: SparkSession, store: str, folder: str) -> None:
+    """Makes ``folder`` the store's latest finished load."""
     before = 0
     if current_load(spark, store):
         before = spark.read.parquet(f"{store}/finished").agg(F.max("number")).first()[0]

@@ -41,13 +41,13 @@ def read_exports(spark: SparkSession, data_dir: str, *names: str) -> dict[str, D
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Reads a CSV file with a header.
+    """Reads a CSV file with a header; quoted text may hold line breaks.
 
     Without a schema the types are inferred.  With one, every field is read as
     text first, the usual missing-value tokens become null, and each column is
     then cast to its declared type (a bad value is an error, not a silent null).
     """
-    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "false")
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
@@ -76,7 +76,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     """Reads back a folder written by :func:`csv_export` with its known schema."""
     return (
         spark.read.options(**_CSV_WRITE_OPTIONS)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .options(multiLine="true", lineSep="\n")
         .schema(schema)
         .csv(path)
     )

@@ -16,12 +16,13 @@ SCHEMA = StructType(
 
 
 def test_csv_export_round_trip_is_exact(spark, tmp_path):
-    # Made-up rows with awkward text: quotes, commas, padding, line-free unicode, empty and null.
+    # Made-up rows with awkward text: quotes, commas, padding, line breaks, unicode and null.
     rows = [
         ("a", 1, 0.1 + 0.2, dt.datetime(2017, 1, 5, 1, 2, 3), 'say "hi", then go'),
         ("b", None, 1e-300, None, "  padded  "),
         ("c", -5, 123456789.123456789, dt.datetime(2018, 12, 31, 23, 59, 59), "São Paulo"),
         ("d", 0, None, dt.datetime(2017, 3, 1), None),
+        ("e", 2, 1.5, None, 'two\nlines, "quoted"\n\nand a third'),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     path = csv_export(df, str(tmp_path / "out"))

@@ -36,7 +36,8 @@ def test_label_codes_are_alphabetical(spark):
 
 
 def test_regression_matches_exact_least_squares_and_reloads(spark, sf001):
-    model, rows, folder = model_jobs.train_clv_regression(spark, sf001)
+    rows, folder = model_jobs.train_clv_regression(spark, sf001)
+    model = PipelineModel.load(f"{folder}/model")
     pdf = rows.toPandas()
     train, test = pdf[~pdf.is_test], pdf[pdf.is_test]
     feats = [c for c in models.CLV_FEATURES if train[c].min() != train[c].max()]
@@ -46,11 +47,31 @@ def test_regression_matches_exact_least_squares_and_reloads(spark, sf001):
     exact = np.mean((test.clv.values - Xt @ beta) ** 2)
     ours = models.regression_metrics(models.predict_clv(model, rows.where("is_test"))).first().mse
     assert ours == pytest.approx(exact, rel=0.01)
-    again = models.predict_clv(PipelineModel.load(folder), rows).select("customer_id", F.col("predicted_clv").alias("p2"))
-    both = models.predict_clv(model, rows).join(again, "customer_id")
+    tested = spark.read.parquet(f"{folder}/tested").select("customer_id", F.col("predicted_clv").alias("p2"))
+    both = models.predict_clv(model, rows).join(tested, "customer_id")
+    assert both.count() == len(test)
     assert both.where(F.abs(F.col("predicted_clv") - F.col("p2")) > 1e-6 * F.abs(F.col("p2")) + 1e-9).count() == 0
 
 
+def test_scoring_and_reports_load_the_trained_models(spark, sf001, monkeypatch):
+    tested = model_jobs.segment_classifier(spark, sf001)
+    model_jobs.clv_regression(spark, sf001)
+
+    def no_training(rows):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(models, "fit_segment_classifier", no_training)
+    monkeypatch.setattr(models, "fit_clv_regression", no_training)
+    scored = model_jobs.segment_scoring(spark, sf001)
+    assert tested.join(scored, tested.columns, "left_anti").count() == 0
+    counts = model_jobs.segment_confusion_matrix(spark, sf001).agg(F.sum("row_count")).first()[0]
+    assert counts == tested.count()
+    report = {r.label: r.support for r in model_jobs.segment_classification_report(spark, sf001).collect()}
+    assert report["accuracy"] == tested.count()
+    assert model_jobs.clv_regression_metrics(spark, sf001).first().test_rows > 0
+    assert model_jobs.clv_model_scoring(spark, sf001).count() > 0
+
+
 def test_segment_classifier_accuracy_on_held_out_rows(spark, data_root):
     tested = model_jobs.segment_classifier(spark, f"{data_root}/sf0.01")
     acc = tested.agg(F.avg((F.col("clv_segment") == F.col("predicted_segment")).cast("double"))).first()[0]
