@@ -94,7 +94,7 @@ def _same(a, b):
 
 def _folders(data_root):
     out = [os.path.join(data_root, "sf0.001")]
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    odd = os.path.join(data_root, "odd")
     if os.path.isdir(odd):
         out.append(odd)
     return out
