@@ -30,14 +30,21 @@ from shoplens.llm.words import NOT_SPACE, hashed_groups, mix
 from shoplens.sources.checkpoints import materialize
 
 SHINGLE = 5
-#: 40 bands of 8 places miss a pair of similarity 0.85 once in 300,000.
-BANDS, ROWS = 40, 8
-PLACES = BANDS * ROWS
+PLACES = 320
+#: Bands are as wide as they can be while a pair that is just similar enough is missed less often than this.
+MISSED = 1 / 30_000
 #: Members of a candidate group that one task compares; larger groups are split into pairs of blocks.
 BLOCK = 1_500
 SIGNATURE = "struct<n_shingles:long,set_a:long,set_b:long,bands:array<long>>"
 
 
+def bands_for(percent: int) -> tuple[int, int]:
+    """How many bands, and of how many places each, find pairs of ``percent`` similarity: 40 of 8 for 85, 45 of 7 for 80."""
+    fits = [rows for rows in range(1, PLACES + 1) if (1 - (percent / 100) ** rows) ** (PLACES // rows) < MISSED]
+    rows = max(fits, default=1)
+    return PLACES // rows, rows
+
+
 def shingle_sets(column: pa.Array) -> Iterator[list[np.ndarray]]:
     """The sorted distinct shingle hashes of each text, for one group of texts after another."""
     factors = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -78,30 +85,35 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
     return out.reshape(-1, PLACES)
 
 
-def _signatures(column: pa.Array) -> pa.Array:
-    sizes, marks, bands = [], [], []
-    for sets in shingle_sets(column):
-        sizes.append(np.array([len(s) for s in sets], np.int64))
-        filled = [s for s in sets if len(s)]
-        own = np.zeros((len(sets), 2), np.uint64)
-        keys = np.zeros((len(sets), BANDS), np.uint64)
-        if filled:
-            where = np.flatnonzero(sizes[-1])
-            own[where, 0] = [s.sum(dtype=np.uint64) for s in filled]
-            own[where, 1] = [(s * s).sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(s) for s in filled]
-            banded = sketch(filled).reshape(len(filled), BANDS, ROWS)
-            key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(filled), BANDS))
-            for k in range(ROWS):
-                key = mix(key * np.uint64(31) + banded[:, :, k])
-            keys[where] = key
-        marks.append(own)
-        bands.append(keys)
-    n = np.concatenate([*sizes, np.zeros(0, np.int64)])
-    mark = np.concatenate([*marks, np.zeros((0, 2), np.uint64)]).view(np.int64)
-    key = np.concatenate([*bands, np.zeros((0, BANDS), np.uint64)]).view(np.int64)
-    lists = pa.ListArray.from_arrays(np.arange(0, len(n) * BANDS + 1, BANDS, dtype=np.int32), pa.array(key.ravel()))
-    parts = [pa.array(n), pa.array(np.ascontiguousarray(mark[:, 0])), pa.array(np.ascontiguousarray(mark[:, 1])), lists]
-    return pa.StructArray.from_arrays(parts, ["n_shingles", "set_a", "set_b", "bands"])
+def _signatures(percent: int):
+    n_bands, width = bands_for(percent)
+
+    def sign(column: pa.Array) -> pa.Array:
+        sizes, marks, bands = [], [], []
+        for sets in shingle_sets(column):
+            sizes.append(np.array([len(s) for s in sets], np.int64))
+            filled = [s for s in sets if len(s)]
+            own = np.zeros((len(sets), 2), np.uint64)
+            keys = np.zeros((len(sets), n_bands), np.uint64)
+            if filled:
+                where = np.flatnonzero(sizes[-1])
+                own[where, 0] = [s.sum(dtype=np.uint64) for s in filled]
+                own[where, 1] = [(s * s).sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(s) for s in filled]
+                banded = sketch(filled)[:, : n_bands * width].reshape(len(filled), n_bands, width)
+                key = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), (len(filled), n_bands))
+                for k in range(width):
+                    key = mix(key * np.uint64(31) + banded[:, :, k])
+                keys[where] = key
+            marks.append(own)
+            bands.append(keys)
+        n = np.concatenate([*sizes, np.zeros(0, np.int64)])
+        mark = np.concatenate([*marks, np.zeros((0, 2), np.uint64)]).view(np.int64)
+        key = np.concatenate([*bands, np.zeros((0, n_bands), np.uint64)]).view(np.int64)
+        lists = pa.ListArray.from_arrays(np.arange(0, len(n) * n_bands + 1, n_bands, dtype=np.int32), pa.array(key.ravel()))
+        parts = [pa.array(n), pa.array(np.ascontiguousarray(mark[:, 0])), pa.array(np.ascontiguousarray(mark[:, 1])), lists]
+        return pa.StructArray.from_arrays(parts, ["n_shingles", "set_a", "set_b", "bands"])
+
+    return F.arrow_udf(sign, SIGNATURE)
 
 
 def link_sets(sets: list[np.ndarray], percent: int, left: int | None = None) -> np.ndarray:
@@ -157,7 +169,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     ``key`` is an integer that names one document.  Rows with a null key come back
     with a null component.
     """
-    signature = F.arrow_udf(_signatures, SIGNATURE)
+    signature = _signatures(percent)
     signed = materialize(docs.select(F.col(key).cast("long").alias("id"), signature(F.col(text)).alias("s")).select("id", "s.*"))
     same = ["n_shingles", "set_a", "set_b"]
     filled = signed.where("n_shingles > 0 and id is not null")

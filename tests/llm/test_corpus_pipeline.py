@@ -26,6 +26,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert "hunter" not in result[4]["decoded"] and all(r["n_tokens"] == len(r["token_ids"]) > 0 for r in result.values())
 
 
+def test_near_copies_share_four_fifths_of_their_shingles(spark):
+    words = [f"word{k}" for k in range(104)]
+    other = words[:52] + ["new"] + words[53:]
+    other[20] = "other"  # two words changed: 90 of 110 shingles are shared, 0.82
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_stages_keep_the_documents_columns(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
