@@ -27,12 +27,16 @@ MAX_STRINGS = 64
 
 @dataclass(frozen=True)
 class Rule:
-    """``kind`` names the secret; matches whose ``group`` is shorter than ``least`` are dropped."""
+    """``kind`` names the secret; matches whose ``group`` is shorter than ``least`` are dropped.
+
+    ``whole`` rules are redacted before the others, whose matches can lie inside theirs.
+    """
 
     kind: str
     pattern: str
     least: int = 0
     group: int = 0
+    whole: bool = False
 
 
 BASE_RULES = (
@@ -46,10 +50,18 @@ BASE_RULES = (
     # Runs of 24 or more, which is what dropping shorter matches of [0-9a-f]+ leaves.
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: What follows the first line of a private key file: all up to its last line or, where that is missing, the lines
+#: of base64.  Line breaks can be written as \n or have become spaces; then only long runs count as lines.
+KEY_BODY = (
+    r"(?:(?:[\x20\t\r\n>\"',+]|\\[nr])*+(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++(?:\r?\n(?=\r?\n))?+)*+"
+    r"(?:[A-Za-z0-9+/=\x20\t\r\n\\>\"',]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:\r?\n[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n]|$))[\x20\t]*+"
+    r"|(?:[\x20\t\r\n>\"',+]|\\[nr])*+[A-Za-z0-9+/=]{40,}+(?:(?:\x20|\\n)[A-Za-z0-9+/]{1,39}+={1,2}+)?+)*+)"
+)
 #: Formats of public services and of private key files.
 MORE_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + KEY_BODY, whole=True),
 )
 
 
@@ -181,7 +193,7 @@ def redact_secrets(
 ) -> DataFrame:
     """``docs`` with every secret's value in ``text`` replaced by ``[kind]``; everything else stays."""
     found = with_candidates(docs, rules, key, text)
-    for rule in rules:
+    for rule in sorted(rules, key=lambda rule: not rule.whole):
         body = F.col(text)
         matches = F.regexp_extract_all(body, F.lit(rule.pattern), F.lit(0))
 
