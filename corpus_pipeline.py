@@ -16,9 +16,8 @@ from shoplens.sources.locations import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no recognisable language: null texts and those without letters."""
-    found = languages.identify_languages(docs, languages.fit_languages(docs))
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
+    """Drops documents in no recognisable language: null texts, those without letters, and long ones unlike all labelled languages."""
+    return languages.in_known_language(docs, languages.fit_languages(docs))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

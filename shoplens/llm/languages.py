@@ -29,6 +29,9 @@ CELLS = 1 << 21
 #: Character groups whose vectors are held at once.
 BOUND = 2_048
 UNKNOWN = "und"
+#: Random letters and languages without a profile score about 0.05, and seldom over 0.11, at any length.  Labelled
+#: documents score 0.13 and more once they have so many letters; shorter ones can score as low as junk.
+LEAST_SCORE, ENOUGH_LETTERS = 0.12, 150
 MAX_LANGUAGES = 8_192
 
 _letters: np.ndarray | None = None
@@ -155,3 +158,15 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text: s
 
     found = docs.withColumn("_found", F.arrow_udf(predict, "lang string, score double")(F.col(text)))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text") -> DataFrame:
+    """``docs`` without texts that have no letters and without long ones that resemble no language of ``profiles``.
+
+    Texts too short to tell stay, and without profiles every text with letters does.
+    """
+    if not profiles:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
+    found = identify_languages(docs, profiles, text).where(F.col("lang_pred") != UNKNOWN)
+    return found.where((F.col("score") >= LEAST_SCORE) | (letters < ENOUGH_LETTERS)).select(*docs.columns)
