@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.locations import run_folder
 from shoplens.streaming import jobs
-from shoplens.streaming.feeds import stream_export
+from shoplens.streaming.feeds import stream_export, with_arrival
 
 
 def _feeds(spark: SparkSession, data_dir: str, *names: str) -> jobs.Feeds:
@@ -39,3 +39,8 @@ def order_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.order_status_upsert(spark, stream_export(spark, data_dir, "shop_orders"), run_folder(spark, "order_status_upsert"))
+
+
+def late_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = with_arrival(stream_export(spark, data_dir, "shop_orders"))
+    return jobs.late_order_quarantine(spark, orders, run_folder(spark, "late_order_quarantine"))

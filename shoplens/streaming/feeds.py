@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,12 @@ def stream_export(spark: SparkSession, data_dir: str, name: str, max_files_per_t
     return stream_files(spark, f"{data_dir.rstrip('/')}/{name}[.]parquet", SCHEMAS[name], None, max_files_per_trigger)
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Adds ``arrival``, each row's file and its place there; an export lists its rows in this order."""
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return stream.withColumn("arrival", place)
+
+
 def append_facts(stream: DataFrame, keys: list[str] | None, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """De-duplicates ``stream`` on ``keys`` (all columns when None) and appends new rows to ``sink``.
 

@@ -11,7 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -288,12 +288,34 @@ def finished_attempts(spark: SparkSession, state: str, kind: str) -> DataFrame:
     return rows.join(spark.read.parquet(f"{state}/high_water").select("attempt"), "attempt", "left_semi").drop("attempt", "batch")
 
 
+#: Successive rows of a file that one task compares with each other.
+ARRIVAL_RANGE = 10_000
+
+
+def with_latest_before(orders: DataFrame, time: str = "purchase_ts") -> DataFrame:
+    """Adds ``latest_before``, the latest ``time`` of all rows that arrived before each row.
+
+    Rows are compared within short ranges, and the latest time of each range is
+    carried forward to all later ones, so no task orders more than one range.
+    """
+    ranged = orders.withColumns({"_file": F.col("arrival.file"), "_range": F.floor(F.col("arrival.row") / ARRIVAL_RANGE)})
+    earlier = Window.orderBy("_file", "_range").rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranged.groupBy("_file", "_range").agg(F.max(time).alias("_top"))
+    carried = tops.select("_file", "_range", F.max("_top").over(earlier).alias("_carried"))
+    within = Window.partitionBy("_file", "_range").orderBy("arrival.row").rowsBetween(Window.unboundedPreceding, -1)
+    compared = ranged.withColumn("_own", F.max(time).over(within)).join(carried, ["_file", "_range"])
+    return compared.select(*orders.columns, F.greatest("_own", "_carried").alias("latest_before"))
+
+
 def late_order_quarantine(spark: SparkSession, orders: DataFrame, state: str, allowed_lateness_days: int = 3) -> DataFrame:
     """Routes each micro-batch of orders to the live table or, when it arrives late, to a quarantine.
 
     A row is late when its purchase time is more than ``allowed_lateness_days``
     older than the latest purchase time of all earlier micro-batches (the
-    high-water mark), or when it has no usable purchase time.  Live rows feed
+    high-water mark), or when it has no usable purchase time.  If ``orders`` has
+    ``arrival`` (see :func:`shoplens.streaming.feeds.with_arrival`), earlier rows
+    of the same micro-batch count too, so it does not matter how a feed is cut
+    into micro-batches.  Live rows feed
     the aggregates; quarantined rows keep their reason and can be replayed.
     The high-water mark of each batch is written after its outputs and names the
     attempt that wrote them, so a restarted query routes the same way and what an
@@ -308,11 +330,12 @@ def late_order_quarantine(spark: SparkSession, orders: DataFrame, state: str, al
             if not spark.read.parquet(marks).where(F.col("batch") == batch_id).isEmpty():
                 return
             previous = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("high_water")).first()[0]
-        limit = F.lit(previous).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(allowed_lateness_days)} DAYS")
-        reason = F.when(F.col("purchase_ts").isNull(), F.lit("no_purchase_time"))
-        if previous is not None:
-            reason = reason.when(F.col("purchase_ts") < limit, F.lit("late"))
-        routed = parsed.withColumn("reason", reason).persist()
+        latest = F.lit(previous).cast("timestamp_ntz")
+        if "arrival" in parsed.columns:
+            parsed, latest = with_latest_before(parsed), F.greatest(latest, "latest_before")
+        limit = latest - F.expr(f"INTERVAL {int(allowed_lateness_days)} DAYS")
+        reason = F.when(F.col("purchase_ts").isNull(), F.lit("no_purchase_time")).when(F.col("purchase_ts") < limit, F.lit("late"))
+        routed = parsed.withColumn("reason", reason).drop("arrival", "latest_before").persist()
         routed.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(f"{state}/live/batch={batch_id}/attempt={attempt}")
         routed.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{state}/quarantine/batch={batch_id}/attempt={attempt}")
         high = routed.agg(F.max("purchase_ts").alias("m")).first()["m"]

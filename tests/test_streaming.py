@@ -1,5 +1,7 @@
 """Streams fed file by file: restarts, repeats and late rows, against the batch answer."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +127,18 @@ def test_streams_read_exports_that_are_folders_and_files(spark, sf001, tmp_path)
     assert _rows(stream_jobs.order_funnel_stream(spark, str(tmp_path))) == expected
     assert _rows(stream_jobs.order_funnel_stream(spark, sf001)) == expected
     assert stream_jobs.order_status_upsert(spark, str(tmp_path)).count() > 0
+
+
+def test_orders_are_late_against_every_row_before_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ARRIVAL_RANGE", 2)
+    days = [[5, 1, 9, 7, None, 5, 20], [16, 18, 30, 2]]
+    for part, listed in enumerate(days):
+        rows = [(f"{part}-{k}", d and f"2024-01-{d:02d} 10:00:00") for k, d in enumerate(listed)]
+        columns = dict.fromkeys(SHOP_ORDERS.fieldNames(), [None] * len(rows)) | dict(zip(["order_id", "order_purchase_timestamp"], zip(*rows)))
+        (tmp_path / "shop_orders.parquet").mkdir(exist_ok=True)
+        pq.write_table(
+            pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()}),
+            tmp_path / "shop_orders.parquet" / f"part-{part}.parquet",
+        )
+    found = {r["order_id"]: r["reason"] for r in stream_jobs.late_order_quarantine(spark, str(tmp_path)).collect()}
+    assert found == {"0-1": "late", "0-4": "no_purchase_time", "0-5": "late", "1-0": "late", "1-3": "late"}
