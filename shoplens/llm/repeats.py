@@ -14,6 +14,8 @@ in one task although no task sees the whole collection:
    front of every stretch, which updates their sorted order (the collection's
    Burrows-Wheeler transform) and the common prefixes of neighbours.  A start whose
    common prefix with a neighbour reaches ``length`` is repeated.
+4. An anchor with very many different stretches is split first, by longer pieces of
+   text around it, so no task has to line up all of them.
 
 Tables between the steps are files in the shared checkpoint folder, read in order.
 Null and empty texts, and those shorter than ``length``, keep everything.  Rows with
@@ -22,6 +24,7 @@ the same key and text count as copies of one another.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +39,8 @@ from shoplens.sources.locations import run_folder
 LENGTH, ANCHOR = 400, 64
 #: Starts looked at together, and stretches that one task lines up.
 PIECE, STRETCHES = 1 << 19, 20_000
+#: Different stretches that may share an anchor, or a longer core, before they are split.
+CROWDED = 5_000
 ANCHORS = "array<struct<anchor:long,stretch:long,at:int,first:int,last:int>>"
 PLACE_BITS = 22
 
@@ -166,6 +171,44 @@ def _cut(length: int):
     return F.arrow_udf(cut, "struct<n_removed:long,n_spans:long,kept:binary>")
 
 
+def split_crowded(pieces: DataFrame, length: int, anchor: int) -> tuple[DataFrame, DataFrame]:
+    """Splits stretches until at most ``CROWDED`` different ones share a core: those to line up, and spans found repeated.
+
+    The starts of a stretch are halved by their distance to the anchor.  All strings
+    of one half cover a longer core around the anchor, and equal strings have equal
+    cores, so only stretches that share one need to meet.  Cores grow up to the whole
+    string, where those that share one are equal; equal pieces are repeated as a whole
+    and go on as one.
+    """
+    at, first, near, far = (F.col(c) for c in ("at", "first", "near", "far"))
+    pieces = pieces.withColumns({"near": F.lit(0), "far": F.lit(length - anchor)})
+    compared, repeated = [], []
+    while not compared or not pieces.isEmpty():
+        middle = F.floor((near + far) / 2).cast("int")
+        halves = F.array(F.struct(near.alias("near"), middle.alias("far")), F.struct((middle + 1).alias("near"), far.alias("far")))
+        halved = pieces.withColumn("half", F.explode(halves)).drop("near", "far").select("*", "half.*")
+        halved = halved.withColumns({"own": F.greatest(first, at - far), "last": F.least("last", at - near)}).where("own <= last")
+        core = F.substring("bytes", at - near - first + 1, length - far + near)
+        cut = materialize(
+            halved.select(
+                "id", "text_hash", "at", F.col("own").alias("first"), "last", "near", "far", (at - F.col("own")).alias("before"),
+                F.xxhash64("near", "far", core).alias("core"),
+                F.substring("bytes", F.col("own") - first + 1, F.col("last") - F.col("own") + length).alias("bytes"),
+            )
+        )
+        one = F.struct("id", "text_hash", "at", "first", "last", "near", "far")
+        kinds = materialize(cut.groupBy("core", "before", "bytes").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one")))
+        twice = kinds.where("n > 1").select("core", "before", "bytes")
+        repeated.append(cut.join(twice, ["core", "before", "bytes"]).select("id", "text_hash", "first", "last"))
+        sizes = materialize(kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
+        crowded = F.broadcast(sizes.where(F.col("kinds") > CROWDED).select("core"))
+        different = kinds.select("core", "bytes", "one.*")
+        few = different.join(crowded, "core", "left_anti").join(sizes, "core", "left_semi")
+        compared.append(few.select("core", "id", "text_hash", "at", "first", "last", "bytes"))
+        pieces = different.join(crowded, "core", "left_semi").drop("core")
+    return materialize(functools.reduce(DataFrame.union, compared)), functools.reduce(DataFrame.union, repeated)
+
+
 def remove_repeats(
     docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, anchor: int = ANCHOR
 ) -> DataFrame:
@@ -185,20 +228,27 @@ def remove_repeats(
     counted = stretches.withColumns({"all": F.sum("n").over(around), "kinds": F.count(F.lit(1)).over(around)})
     shared = materialize(counted.where("all > 1").select("anchor", "stretch", "n", "kinds", "one.*"))
     mixed = shared.where("kinds > 1")
-    groups = max(1, -(-mixed.count() // STRETCHES))
 
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     size = F.col("last") - F.col("first") + length
     # The texts are dealt out in the same way here and below, so that Spark shuffles them once.
     lined = mixed.withColumnsRenamed({"id": "_id", "text_hash": "_hash"}).join(texts, same).select(
-        F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"), "id", "text_hash", "at", "first", "last",
-        F.substring(F.col("text").cast("binary"), F.col("first") + 1, size).alias("bytes"),
+        F.xxhash64("anchor").alias("core"), "id", "text_hash", "at", "first", "last",
+        F.substring(F.col("text").cast("binary"), F.col("first") + 1, size).alias("bytes"), "kinds",
     )
+    few, crowded = F.col("kinds") <= CROWDED, F.col("kinds") > CROWDED
+    n, known = mixed.where(few).count(), []
+    if mixed.where(crowded).isEmpty():
+        lined = lined.drop("kinds")
+    else:
+        split, *known = split_crowded(materialize(lined.where(crowded).drop("core", "kinds")), length, anchor)
+        n, lined = n + split.count(), lined.where(few).drop("kinds").union(split)
+    lined = lined.withColumn("group", F.pmod("core", F.lit(max(1, -(-n // STRETCHES))))).drop("core")
     kind = f"id {dict(texts.dtypes)['id']}, text_hash long, first int, last int"
     across = lined.groupBy("group").applyInArrow(lambda group: _runs(group, length), kind)
     twice = shared.where("n > 1").select("anchor", "stretch")
     within = anchors.join(twice, ["anchor", "stretch"]).select("id", "text_hash", "first", "last")
-    spans = across.union(within).groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
+    spans = functools.reduce(DataFrame.union, [across, within, *known]).groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
     spans = spans.agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     body = F.col("text").cast("binary")
     cut = _cut(length)(F.when(F.col("spans").isNotNull(), body), F.col("spans"))

@@ -99,9 +99,10 @@ def texts_with_repeats(seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("piece", [repeats.PIECE, 64])
-def test_repeats_equal_brute_force(spark, monkeypatch, seed, piece):
+@pytest.mark.parametrize("piece, crowded", [(repeats.PIECE, repeats.CROWDED), (64, repeats.CROWDED), (repeats.PIECE, 2)])
+def test_repeats_equal_brute_force(spark, monkeypatch, seed, piece, crowded):
     monkeypatch.setattr(repeats, "PIECE", piece)
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     texts, length = texts_with_repeats(seed), 20
     docs = spark.createDataFrame([(i, t, b"") for i, t in enumerate(texts)], "doc_id long, text string, kept binary")
     bodies = [(t or "").encode() for t in texts]
@@ -115,6 +116,27 @@ def test_repeats_equal_brute_force(spark, monkeypatch, seed, piece):
         assert bytes(row["kept"]) == kept
 
 
+def test_a_line_shared_by_many_texts_is_split_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 3)
+    rng = random.Random(4)
+    draw = lambda n: bytes(rng.randrange(97, 123) for _ in range(n))
+    bodies = [draw(12) + b"a shared line" + draw(10) for _ in range(40)]
+    bodies[7] = bodies[3][:26] + draw(9)  # repeats the strings that start at 0 to 6
+    rows = [(k, k, 15, 0, 15, body) for k, body in enumerate(bodies)]
+    pieces = spark.createDataFrame(rows, "id long, text_hash long, at int, first int, last int, bytes binary")
+    compared, known = repeats.split_crowded(pieces, 20, 5)
+    groups = {}
+    for r in compared.collect():
+        groups.setdefault(r["core"], []).append(r)
+    assert groups and max(map(len, groups.values())) <= 3
+    starts = {(r["id"], k) for r in known.collect() for k in range(r["first"], r["last"] + 1)}
+    for group in groups.values():
+        before, owned = (np.array([f(r) for r in group]) for f in (lambda r: r["at"] - r["first"], lambda r: r["last"] - r["first"] + 1))
+        for r, found in zip(group, repeats.repeated_starts([bytes(r["bytes"]) for r in group], before, owned, 20)):
+            starts |= {(r["id"], r["first"] + k) for k in found.tolist()}
+    assert starts == {(k, start) for k in (3, 7) for start in range(7)}
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
