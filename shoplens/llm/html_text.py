@@ -44,6 +44,18 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark"}
 INLINE |= {"q", "s", "samp", "small", "span", "strong", "strike", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 MARKED = ("article", "main")
+#: Opening tags that end an open element whose closing tag was left out.
+BLOCKS = "address article aside blockquote body center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+BLOCKS += " header hgroup hr main menu nav ol p pre search section table ul"
+ENDS = {name: {"p", "head"} for name in BLOCKS.split()}
+ENDS |= {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"}, "optgroup": {"option", "optgroup"}}
+ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS |= {name: {"td", "th", "tr", "thead", "tbody", "tfoot"} for name in ("thead", "tbody", "tfoot")}
+TABLE = {"table", "caption", "td", "th", "tr", "thead", "tbody", "tfoot"}
+#: Elements that tags inside them do not end, nor what is open around them; those of a table do unless it is another table's.
+CLOSED = {"table", "caption", "td", "th", "object", "button"}
+LISTS = {"ul", "ol", "menu", "dl", "select", "article", "aside", "blockquote", "details", "fieldset", "figure", "footer", "form"}
+LISTS |= {"header", "main", "nav", "section"}
 
 
 def _is_aside(name: str, attributes: str) -> bool:
@@ -54,9 +66,33 @@ def _is_aside(name: str, attributes: str) -> bool:
     return any(ASIDE_NAMES.search(next(filter(None, m.groups()), "")) for m in NAMED.finditer(attributes))
 
 
+def _still_open(opened: list[str], name: str, closes: bool) -> int:
+    """How many of the elements in ``opened`` HTML leaves open at a tag."""
+    ended = {name} if closes else ENDS.get(name, ())
+    left = len(opened)
+    if not any(e in opened for e in ended):
+        return left
+    walls = {"table"} if name in TABLE and (closes or name != "table") else CLOSED
+    if not closes and name in ("li", "dt", "dd", "option", "optgroup") or closes and name == "li":
+        walls = walls | LISTS
+    for k in range(len(opened) - 1, -1, -1):
+        if opened[k] in ended:
+            left = k
+            if closes:
+                break
+        elif opened[k] in walls or closes and name in INLINE and opened[k] not in INLINE:
+            break
+    return left
+
+
 def page_tokens(page: str) -> Iterator[tuple[str, str]]:
-    """The page in order, as ``(tag name, "")`` (closing tags as ``/name``) and ``("", text)``; asides become ``("aside", "")``."""
-    at, skipping, depth = 0, "", 0
+    """The page in order, as ``(tag name, "")`` (closing tags as ``/name``) and ``("", text)``; asides become ``("aside", "")``.
+
+    An aside ends at its closing tag or where HTML ends it without one: at a tag that
+    cannot stand inside it, or at the end of an element around it.
+    """
+    at, skipping = 0, 0  # skipping: how many elements are open with the aside's own
+    opened: list[str] = []
     for m in TOKEN.finditer(page):
         if not skipping and m.start() > at:
             yield "", page[at : m.start()]
@@ -64,13 +100,20 @@ def page_tokens(page: str) -> Iterator[tuple[str, str]]:
         if not m[3]:
             continue
         name, closes = m[3].lower(), bool(m[2])
+        left = _still_open(opened, name, closes)
+        own = closes and left == skipping - 1 and opened[left] == name
+        del opened[left:]
+        if left < skipping:
+            skipping = 0
+            if own:
+                continue
+        holds = not closes and name not in VOID and not m[4].endswith("/")
+        if holds:
+            opened.append(name)
         if skipping:
-            if name == skipping:
-                depth += -1 if closes else 1
-                if not depth:
-                    skipping = ""
-        elif not closes and name not in VOID and not m[4].endswith("/") and _is_aside(name, m[4]):
-            skipping, depth = name, 1
+            continue
+        if holds and _is_aside(name, m[4]):
+            skipping = len(opened)
             yield "aside", ""
         else:
             yield ("/" if closes else "") + name, ""

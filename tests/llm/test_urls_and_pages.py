@@ -70,6 +70,23 @@ def test_main_text_is_the_article(spark):
     assert [got[k] for k in range(20, 26)] == ["", "", "", "", "Unclosed text", "no tags <here>"]
 
 
+@pytest.mark.parametrize(
+    "body, words",
+    [
+        ('<article><p>A<p class="notice">N<p>B</p><p>C</p></article>D', "A B C D"),
+        ('<ul><li>A<li class="ad">N<ul><li>N</li><li>N</ul>N<li>B</ul>C', "A B C"),
+        ('<div>A<p class="ad">N <b>N</div>B', "A B"),
+        ('<div>A<div class="ad">N<div>N</div></span>N</div>B</div>C', "A B C"),
+        ('<span>A<div class="ad">N</span>N</div>B</span>', "A B"),
+        ('<table><tr><td class="menu">N<table><tr><td>N</table>N<td>A<tr><td>B</table>C', "A B C"),
+        ("<html><head><title>N</title><body>A", "A"),
+        ('<div class="ad">N<p>N<div>N</div>N</div>A', "A"),
+    ],
+)
+def test_asides_end_where_html_ends_them(body, words):
+    assert " ".join(text.strip() for tag, text in html_text.page_tokens(body) if not tag) == words
+
+
 def test_article_without_its_mark_is_found_by_its_words(spark):
     marked = spark.createDataFrame([(k, page(k)) for k in range(20)], "page_id long, html string")
     weights = html_text.fit_weights(marked)
