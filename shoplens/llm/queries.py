@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     bpe,
     decontamination,
+    hard_negatives,
     html_text,
     languages,
     near_copies,
+    quality,
     repeats,
     secrets,
     sharding,
+    token_alignment,
     urls,
     vectors,
 )
@@ -108,10 +111,14 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     )
 
 
-def vocabulary_path(tokenizer_dir: str | None = None) -> str:
-    """The vocabulary file on this machine or any storage that Spark reads."""
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file of the tokenizers' folder, on this machine or any storage that Spark reads."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return f"{folder if ':' in folder else f'file://{os.path.abspath(folder)}'}/word_bpe_49k.json"
+    return f"{folder if ':' in folder else f'file://{os.path.abspath(folder)}'}/{name}"
+
+
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    return tokenizer_file("word_bpe_49k.json", tokenizer_dir)
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +146,39 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from labelled documents that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one embedding in a hundred and each of its five best positives, the five hardest rows of other labels.
+
+    Every seventh label is moved on by one, so that labels and directions disagree in part.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that occur more than once."""
+    """What is left of every document without strings of 400 bytes that occur more than once.
+
+    ``text`` is what remains; a letter that a removal cut in two is replaced there by U+FFFD.
+    """
     left = repeats.remove_repeats(table(spark, data_dir, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text")
+    )
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece vocabulary line up in every document."""
+    files = [tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    definitions = token_alignment.read_tokenizers(spark, *files)
+    return token_alignment.align_documents(table(spark, data_dir, "documents"), definitions)
