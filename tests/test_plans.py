@@ -31,10 +31,9 @@ def test_batch_job_plan_is_native(spark, sf001, name):
     assert "CartesianProduct" not in plan
 
 
-def test_heavy_hitters_use_one_arrow_batched_pass(spark, sf001):
+def test_heavy_hitters_use_a_built_in_sketch(spark, sf001):
     plan = _plan(order_reports.top_sellers_approx(spark, sf001))
-    assert "MapInPandas" in plan or "MapInArrow" in plan
-    assert "BatchEvalPython" not in plan
+    assert "Python" not in plan and "MapIn" not in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
