@@ -124,14 +124,8 @@ def customer_rows(customers: DataFrame) -> DataFrame:
     return customers.dropDuplicates(["customer_id"])
 
 
-def clv_by_person(
-    orders: DataFrame,
-    items: DataFrame,
-    customers: DataFrame,
-    lifespan_years: float = LIFESPAN_YEARS,
-    gross_margin: float = GROSS_MARGIN,
-) -> DataFrame:
-    """CLV per person (``customer_unique_id``), merging every customer id the person holds.
+def person_partials(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`customer_partials` per person (``customer_unique_id``), merging every customer id the person holds.
 
     Orders are first reduced to per-customer partials; those are mapped to
     persons and combined, so the customer-to-person join runs on one row per
@@ -139,7 +133,7 @@ def clv_by_person(
     """
     people = customer_rows(customers).select("customer_id", "customer_unique_id")
     per_customer = customer_partials(_orders_with_totals(orders, items, "left")).join(people, "customer_id")
-    per_person = per_customer.groupBy("customer_unique_id").agg(
+    return per_customer.groupBy("customer_unique_id").agg(
         F.sum("_revenue").alias("_revenue"),
         F.sum("order_count").alias("order_count"),
         F.min("_first").alias("_first"),
@@ -147,6 +141,17 @@ def clv_by_person(
         F.max("_has_items").alias("_has_items"),
         F.count(F.lit(1)).alias("customer_ids"),
     )
+
+
+def clv_by_person(
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    lifespan_years: float = LIFESPAN_YEARS,
+    gross_margin: float = GROSS_MARGIN,
+) -> DataFrame:
+    """CLV per person, over the orders of every customer id the person holds."""
+    per_person = person_partials(orders, items, customers)
     metrics = finish_metrics(per_person, "customer_unique_id", ("customer_ids",), lifespan_years, gross_margin)
     return metrics.select("customer_unique_id", "customer_ids", *NUMERIC_CLV_COLUMNS)
 

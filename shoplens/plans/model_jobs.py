@@ -11,8 +11,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import models, segments
+from shoplens.operators import clusters, forecast, models, segments
+from shoplens.operators.clv import person_partials
+from shoplens.operators.rfm import person_orders
 from shoplens.plans.clv_reports import all_orders_clv_table
+from shoplens.plans.inputs import Exports
 from shoplens.sources.catalog import current_load, finish_load
 from shoplens.sources.checkpoints import materialize
 from shoplens.sources.locations import new_run_name, run_folder, shared_root
@@ -135,3 +138,35 @@ def clv_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "clv_model_scoring")
     scored.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of people by spending, order count and recency, for marketing; the model is saved."""
+    ex = Exports(spark, data_dir)
+    people = clusters.person_features(person_partials(ex.orders, ex.items, ex.customers))
+    model = clusters.fit_clusters(people)
+    if model is None:
+        return people.select("customer_unique_id", "recency_days", F.lit(None).cast("int").alias("cluster"))
+    model.write().save(f"{run_folder(spark, 'customer_clusters')}/model")
+    return clusters.assign_clusters(people, model).select("customer_unique_id", "recency_days", "cluster")
+
+
+def future_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each person was forecast to spend in the last 180 days of the export, and what they spent.
+
+    The model is fitted on the orders before those days, saved and loaded back to predict.
+    """
+    ex = Exports(spark, data_dir)
+    bought = materialize(person_orders(ex.orders, ex.items, ex.customers))
+    latest = bought.agg(F.max("purchase_ts")).first()[0]
+    columns = ["customer_unique_id", "actual_revenue", "predicted_revenue"]
+    if latest is None:
+        return spark.createDataFrame([], "customer_unique_id string, actual_revenue double, predicted_revenue double")
+    cutoff = latest - forecast.HORIZON
+    model = forecast.fit_forecast(bought, cutoff)
+    if model is not None:
+        folder = f"{run_folder(spark, 'future_revenue_forecast')}/model"
+        model.write().save(folder)
+        model = PipelineModel.load(folder)
+    history = forecast.with_later_revenue(forecast.purchase_history(bought, cutoff), bought, cutoff, latest, "actual_revenue")
+    return forecast.forecast(model, history).select(*columns)

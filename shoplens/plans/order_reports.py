@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cleaning, funnel, marketplace, orders as order_ops, rfm
+from shoplens.operators import audits, baskets, cleaning, cohorts, funnel, marketplace, orders as order_ops, rfm, stages
 from shoplens.operators.heavy_hitters import frequent_values
 from shoplens.plans.inputs import Exports
 
+EXPORT_TABLES = [
+    "shop_orders", "order_items", "customers", "order_payments", "order_reviews", "products", "sellers", "category_names",
+]
+
 
 def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_ops.order_revenue(Exports(spark, data_dir).items)
@@ -139,3 +143,30 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = Exports(spark, data_dir)
     return rfm.cohort_retention(ex.orders, ex.items, ex.customers)
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = Exports(spark, data_dir)
+    return cohorts.cohort_lifetime_value(ex.orders, ex.items, ex.customers)
+
+
+def order_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.order_stage_funnel(Exports(spark, data_dir).orders)
+
+
+def order_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.order_status_by_day(Exports(spark, data_dir)["order_feed"])
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(Exports(spark, data_dir).items)
+
+
+def dangling_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = Exports(spark, data_dir)
+    return audits.dangling_keys({name: ex[name] for name in EXPORT_TABLES})
+
+
+def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of every numeric column of the eight exports, with the types that the files declare."""
+    return audits.numeric_column_profile({n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in EXPORT_TABLES})

@@ -6,6 +6,11 @@ definitions, not the Spark plans: it joins at item level, uses exact
 ``quantile_cont`` and plain ``count(DISTINCT ...)``.
 """
 
+from pyspark.sql.types import NumericType
+
+from shoplens.operators.audits import LINKS
+from shoplens.sources.schemas import SCHEMAS
+
 # Usable time: trimmed text of a date, optionally with a 24-hour clock time, naming a real time.
 _T = (
     "CASE WHEN regexp_full_match(trim({x}), "
@@ -495,3 +500,79 @@ a AS (
 )
 SELECT a.cohort_month, months_since, active_persons, cohort_size, active_persons / cohort_size AS retention
 FROM a JOIN sz USING (cohort_month)"""
+
+
+COHORT_LIFETIME_VALUE_SQL = f"""WITH {_PERSON_ORDERS.strip()},
+c AS (SELECT customer_unique_id, date_trunc('month', min(ts))::DATE AS cohort_month FROM po GROUP BY 1),
+sz AS (SELECT cohort_month, count(*) AS persons FROM c GROUP BY 1),
+grid AS (
+  SELECT cohort_month, persons,
+         unnest(range(date_diff('month', cohort_month, (SELECT max(ts) FROM po)::DATE) + 1))::INTEGER AS months_since FROM sz
+),
+earned AS (
+  SELECT cohort_month, date_diff('month', cohort_month, ts::DATE)::INTEGER AS months_since, sum(revenue) AS revenue
+  FROM po JOIN c USING (customer_unique_id) GROUP BY 1, 2
+),
+f AS (SELECT g.*, coalesce(e.revenue, 0) AS revenue FROM grid g LEFT JOIN earned e USING (cohort_month, months_since))
+SELECT cohort_month, months_since, persons, revenue::DOUBLE AS revenue,
+       (sum(revenue) OVER w)::DOUBLE AS cumulative_revenue, (sum(revenue) OVER w)::DOUBLE / persons AS value_per_person
+FROM f WINDOW w AS (PARTITION BY cohort_month ORDER BY months_since)"""
+
+ORDER_STAGE_FUNNEL_SQL = f"""WITH t AS (
+  SELECT order_id, min({_t('order_purchase_timestamp')}) AS t1, min({_t('order_approved_at')}) AS t2,
+         min({_t('order_delivered_carrier_date')}) AS t3, min({_t('order_delivered_customer_date')}) AS t4
+  FROM shop_orders GROUP BY order_id
+),
+s AS (
+  SELECT 1 AS stage_no, 'purchased' AS stage, count(coalesce(t1, t2, t3, t4)) AS orders, NULL AS m, NULL AS p FROM t
+  UNION ALL SELECT 2, 'approved', count(coalesce(t2, t3, t4)), quantile_cont(epoch(t2) - epoch(t1), 0.5), quantile_cont(epoch(t2) - epoch(t1), 0.9) FROM t
+  UNION ALL SELECT 3, 'shipped', count(coalesce(t3, t4)), quantile_cont(epoch(t3) - epoch(t2), 0.5), quantile_cont(epoch(t3) - epoch(t2), 0.9) FROM t
+  UNION ALL SELECT 4, 'delivered', count(t4), quantile_cont(epoch(t4) - epoch(t3), 0.5), quantile_cont(epoch(t4) - epoch(t3), 0.9) FROM t
+)
+SELECT stage_no, stage, orders, orders / nullif(lag(orders) OVER (ORDER BY stage_no), 0) * 100 AS step_rate,
+       m / 3600 AS median_hours, p / 3600 AS p90_hours FROM s"""
+
+ORDER_STATUS_BY_DAY_SQL = """WITH m AS (
+  SELECT DISTINCT *, (DATE '1970-01-01' + (arrived_at_ms // 86400000)::INTEGER)::DATE AS day FROM order_feed WHERE order_status IS NOT NULL
+),
+days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM m),
+standing AS (
+  SELECT d.day, m.order_id, arg_max(order_status, (order_version, arrived_at_ms, message_id)) AS order_status
+  FROM days d JOIN m ON m.day <= d.day GROUP BY 1, 2
+),
+n AS (SELECT day, order_status, count(*) AS orders FROM standing GROUP BY 1, 2)
+SELECT d.day, s.order_status, coalesce(n.orders, 0) AS orders
+FROM days d CROSS JOIN (SELECT DISTINCT order_status FROM m) s LEFT JOIN n USING (day, order_status)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH l AS (SELECT DISTINCT order_id, product_id FROM order_items),
+p AS (SELECT product_id, count(*) AS n FROM l GROUP BY 1),
+t AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM order_items)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM t JOIN p a ON a.product_id = product_a JOIN p b ON b.product_id = product_b"""
+
+_LINK = """
+  SELECT '{source}.{column}' AS link, '{target}' AS target, count(*) AS row_count, count(*) FILTER (k IS NULL) AS null_rows,
+         count(*) FILTER (k IS NOT NULL AND NOT known) AS dangling_rows, count(DISTINCT k) FILTER (NOT known) AS dangling_keys
+  FROM (SELECT {column} AS k, EXISTS (SELECT 1 FROM {target} t WHERE t.{column} = s.{column}) AS known FROM {source} s)"""
+
+DANGLING_KEYS_SQL = " UNION ALL ".join(_LINK.format(source=s, column=c, target=t) for s, c, t in LINKS)
+
+_FIGURES = """
+  SELECT '{table}' AS table_name, '{column}' AS column_name, count(x) AS value_count, count(*) - count(x) AS null_count,
+         min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value, stddev_samp(x) AS stddev_value, quantile_cont(x, 0.5) AS median_value
+  FROM (SELECT CASE WHEN NOT isnan({column}::DOUBLE) THEN {column}::DOUBLE END AS x FROM {table})"""
+
+NUMERIC_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _FIGURES.format(table=table, column=f.name)
+    for table, schema in SCHEMAS.items()
+    if table != "order_feed"
+    for f in schema.fields
+    if isinstance(f.dataType, NumericType)
+)
+
+STRICT_ORDER_LOAD_SQL = f"""SELECT order_purchase_timestamp AS purchase_text, count(*) AS order_rows FROM shop_orders
+WHERE order_purchase_timestamp <> '' AND {_t('order_purchase_timestamp')} IS NULL GROUP BY 1"""

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from shoplens.operators import clv as clv_ops
 from shoplens.operators import cleaning, segments
@@ -13,9 +14,10 @@ from shoplens.operators.clv import clv_by_state
 from shoplens.plans.inputs import Exports
 from shoplens.sources.checkpoints import materialize
 from shoplens.sources import catalog
-from shoplens.sources.files import csv_export
+from shoplens.functions.times import TIME_PATTERN, parse_time, strict_time
+from shoplens.sources.files import csv_export, csv_scan
 from shoplens.sources.locations import run_folder, shared_root
-from shoplens.sources.schemas import CUSTOMERS, ORDER_ITEMS, SHOP_ORDERS
+from shoplens.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, SHOP_ORDERS
 
 # Stored table name -> (export it is loaded from, schema).
 STORED_TABLES = {
@@ -26,6 +28,10 @@ STORED_TABLES = {
 
 
 SCHEMAS = {table: schema for table, (_, schema) in STORED_TABLES.items()}
+CSV_SCHEMAS = {"shop_orders": SHOP_ORDERS, "order_items": ORDER_ITEMS, "customers": CUSTOMERS, "order_reviews": ORDER_REVIEWS}
+TYPED_ORDERS = StructType(
+    [StructField(f.name, TimestampNTZType() if f.name == "order_purchase_timestamp" else f.dataType) for f in SHOP_ORDERS.fields]
+)
 
 
 def store_name(data_dir: str) -> str:
@@ -127,3 +133,39 @@ def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged.where("valid").select(*ex.orders.columns).write.mode("errorifexists").parquet(f"{folder}/usable_orders")
     tagged.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return cleaning.order_validation(tagged)
+
+
+def load_csv_exports(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Loads ``{csv_dir}/{table}.csv`` of orders, items, customers and reviews into typed tables, all four or none.
+
+    Returns the stored reviews; the others are in the same store.
+    """
+    store = store_folder(spark, csv_dir)
+    tables = {name: csv_scan(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema) for name, schema in CSV_SCHEMAS.items()}
+    catalog.replace_tables(spark, store, tables, CSV_SCHEMAS)
+    return catalog.stored_table(spark, store, "order_reviews", ORDER_REVIEWS)
+
+
+def strict_orders_store(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the orders that :func:`strict_order_load` accepted for an export folder."""
+    return f"{store_folder(spark, data_dir)}_strict_orders"
+
+
+def strict_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the orders with typed purchase times only if every purchase text can be read.
+
+    Returns each bad text as written, with the number of rows that carry it; no rows
+    mean that the load was accepted.  A null or empty text is allowed and stays null.
+    The load itself turns text into times strictly, so a text that went bad since it was
+    judged stops the load before it takes effect.
+    """
+    orders = Exports(spark, data_dir).orders
+    text = F.col("order_purchase_timestamp")
+    bad = orders.where((text != "") & parse_time(text).isNull()).groupBy(text.alias("purchase_text"))
+    bad = materialize(bad.agg(F.count(F.lit(1)).alias("order_rows")))
+    if bad.isEmpty():
+        trimmed = F.trim(text)
+        checked = F.when(trimmed.rlike(TIME_PATTERN), trimmed).otherwise(F.raise_error(F.concat(F.lit("no time: "), text)))
+        typed = orders.withColumn("order_purchase_timestamp", F.when(text != "", strict_time(checked)))
+        catalog.replace_tables(spark, strict_orders_store(spark, data_dir), {"orders": typed}, {"orders": TYPED_ORDERS})
+    return bad

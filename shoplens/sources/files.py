@@ -13,8 +13,11 @@ from pyspark.sql.types import StringType, StructType
 
 from shoplens.sources.schemas import SCHEMAS
 
-# Text tokens that spreadsheet and pandas exports use for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "None", "null", "<NA>", "#N/A", "n/a")
+# Texts that spreadsheets and data tools write for a missing value; a field must equal one exactly.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN",
+    "None", "n/a", "nan", "null",
+)
 
 # CSV options that keep text and times exactly as written.
 _CSV_WRITE_OPTIONS = {
@@ -41,13 +44,15 @@ def read_exports(spark: SparkSession, data_dir: str, *names: str) -> dict[str, D
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Reads a CSV file with a header; quoted text may hold line breaks.
+    """Reads a CSV file, or a folder of part files, with a header; quoted text may hold line breaks.
 
     Without a schema the types are inferred.  With one, every field is read as
-    text first, the usual missing-value tokens become null, and each column is
-    then cast to its declared type (a bad value is an error, not a silent null).
+    text first, fields that equal a missing-value mark become null, quoted or not,
+    and each column is then cast to its declared type.  A value of another type and a
+    line with too few or too many fields are errors, not silent nulls.  As only the
+    reader knows which line breaks end a row, one task reads each file.
     """
-    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").option("mode", "FAILFAST")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
@@ -55,7 +60,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
-        c = F.when(~F.trim(c).isin(*MISSING_TOKENS), c)
+        c = F.when(~c.isin(*MISSING_TOKENS), c)
         if not isinstance(field.dataType, StringType):
             c = F.trim(c).cast(field.dataType)
         cols.append(c.alias(field.name))

@@ -74,6 +74,14 @@ PRODUCTS = _schema(
 SELLERS = _schema(("seller_id", S), ("seller_zip_code_prefix", L), ("seller_city", S), ("seller_state", S))
 
 CATEGORY_NAMES = _schema(("product_category_name", S), ("product_category_name_english", S))
+ORDER_FEED = _schema(
+    ("message_id", L),
+    ("order_id", S),
+    ("order_version", L),
+    ("order_status", S),
+    ("order_purchase_timestamp", S),
+    ("arrived_at_ms", L),
+)
 
 SCHEMAS = {
     "shop_orders": SHOP_ORDERS,
@@ -84,4 +92,5 @@ SCHEMAS = {
     "products": PRODUCTS,
     "sellers": SELLERS,
     "category_names": CATEGORY_NAMES,
+    "order_feed": ORDER_FEED,
 }

@@ -9,7 +9,7 @@ import pytest
 from shoplens.plans import clv_reports, order_reports, storage_jobs, stream_jobs
 from shoplens.plans import reference_sql as ref
 
-TABLES = ["shop_orders", "order_items", "customers", "order_payments", "order_reviews", "products", "sellers", "category_names"]
+TABLES = ["shop_orders", "order_items", "customers", "order_payments", "order_reviews", "products", "sellers", "category_names", "order_feed"]
 
 CASES = {
     "clv_all_orders": (clv_reports.clv_all_orders, ref.CLV_ALL_ORDERS_SQL),
@@ -62,6 +62,13 @@ CASES = {
     "orders_typed": (order_reports.orders_typed, ref.ORDERS_TYPED_SQL),
     "order_null_counts": (order_reports.order_null_counts, ref.ORDER_NULL_COUNTS_SQL),
     "table_profile": (order_reports.table_profile, ref.TABLE_PROFILE_SQL),
+    "cohort_lifetime_value": (order_reports.cohort_lifetime_value, ref.COHORT_LIFETIME_VALUE_SQL),
+    "order_stage_funnel": (order_reports.order_stage_funnel, ref.ORDER_STAGE_FUNNEL_SQL),
+    "order_status_by_day": (order_reports.order_status_by_day, ref.ORDER_STATUS_BY_DAY_SQL),
+    "products_bought_together": (order_reports.products_bought_together, ref.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "dangling_keys": (order_reports.dangling_keys, ref.DANGLING_KEYS_SQL),
+    "numeric_column_profile": (order_reports.numeric_column_profile, ref.NUMERIC_COLUMN_PROFILE_SQL),
+    "strict_order_load": (storage_jobs.strict_order_load, ref.STRICT_ORDER_LOAD_SQL),
     "order_funnel_stream": (stream_jobs.order_funnel_stream, ref.ORDER_FUNNEL_SQL),
     "daily_revenue_stream": (stream_jobs.daily_revenue_stream, ref.DAILY_REVENUE_SQL),
     "clv_stream": (stream_jobs.clv_stream, ref.CLV_ALL_ORDERS_SQL),
