@@ -44,8 +44,10 @@ def fit_clusters(people: DataFrame, k: int = 4, starts: int = 6, rounds: int = 5
     points = materialize(points.groupBy("_features").agg(F.count(F.lit(1)).cast("double").alias("_weight")))
     if points.isEmpty():
         return None
-    learners = [KMeans(k=k, featuresCol="_features", weightCol="_weight", seed=s, maxIter=rounds, tol=1e-3) for s in range(starts)]
-    return min((learner.fit(points) for learner in learners), key=lambda model: model.summary.trainingCost)
+    learner = KMeans(k=k, featuresCol="_features", weightCol="_weight", maxIter=rounds, tol=1e-3)
+    # Solved row by row, as solving in blocks fails where there are fewer distinct points than clusters.
+    models = (learner.setSeed(start).setSolver("row").fit(points) for start in range(starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def assign_clusters(people: DataFrame, model: KMeansModel) -> DataFrame:
