@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from shoplens.sources.checkpoints import materialize
+
 DEFAULT_ACCURACY = 10_000
 MAX_SLICE = 100_000
 GRID = 1000
@@ -180,8 +182,15 @@ def quantile_row(df: DataFrame, value: str, probs: tuple[float, ...], names: tup
 
 
 def approx_quantile_cuts(df: DataFrame, value: str, probs: tuple[float, ...], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One-pass approximate cuts: values that occur in the data, with rank error at most ``n / accuracy``."""
+    """Approximate cuts from one sketch: values that occur in the data, with rank error at most ``n / accuracy``.
+
+    Where the sketch is exact, as for few values, a cut has the rank nearest to ``n * p``.
+    """
     spark = df.sparkSession
-    approx = df.agg(F.percentile_approx(F.col(value).cast("double"), [float(p) for p in probs], accuracy).alias("_q"))
+    values = materialize(df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()))
+    n = max(values.count(), 1)
+    # The sketch rounds ranks up, so it is asked half a rank lower.
+    asked = [max(0.0, float(p) - 0.5 / n) for p in probs]
+    approx = values.agg(F.percentile_approx("_v", asked, accuracy).alias("_q"))
     wanted = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_i int, probability double")
     return wanted.crossJoin(approx).select("probability", F.element_at("_q", F.col("_i") + 1).alias("cut"))

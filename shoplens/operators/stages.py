@@ -55,24 +55,33 @@ def order_stage_funnel(orders: DataFrame) -> DataFrame:
     return reached.select(F.inline(F.array(*rows))).join(F.broadcast(hours), "stage_no", "left")
 
 
+#: The message that says where an order stands: of its highest version the latest to arrive, then the highest message id.
+NEWEST = "max(struct(order_version, arrived_at_ms, message_id, order_status))"
+
+
 def order_status_by_day(feed: DataFrame) -> DataFrame:
     """Per day and status: orders that stood in it when the day ended, as far as messages had arrived.
 
-    An order stands in the status of its highest version so far; of equal versions the
-    latest to arrive counts, then the highest message id.  Each order becomes one row per
-    day with messages, then one step up and one down wherever its status changes; running
-    totals of these steps, a row per day and status, are the result.
+    Messages without a status say nothing, repeated and outdated ones change nothing.
     """
     day = F.floor(F.col("arrived_at_ms") / 86_400_000).cast("int")
-    newest = F.max(F.struct("order_version", "arrived_at_ms", "message_id", "order_status"))
     heard = feed.where(F.col("order_status").isNotNull())
-    daily = heard.groupBy("order_id", day.alias("_day")).agg(newest.alias("_newest"))
-    so_far = Window.partitionBy("order_id").orderBy("_day")
-    standing = daily.withColumn("_newest", F.max("_newest").over(so_far))
-    standing = standing.select("order_id", "_day", F.col("_newest.order_status").alias("_now"))
+    statuses = heard.select("order_status").distinct()
+    return status_totals(heard.groupBy("order_id", day.alias("day_no")).agg(F.expr(NEWEST).alias("newest")), statuses)
+
+
+def status_totals(daily: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Orders per day and status from each order's newest message of each day (order_id, day_no since 1970, newest).
+
+    An order gives one step up and one down on the days its status changes; running
+    totals of these steps, a row per day and status, are the result.
+    """
+    so_far = Window.partitionBy("order_id").orderBy("day_no")
+    standing = daily.withColumn("newest", F.max("newest").over(so_far))
+    standing = standing.select("order_id", "day_no", F.col("newest.order_status").alias("_now"))
     moved = standing.withColumn("_before", F.lag("_now").over(so_far)).where(~F.col("_now").eqNullSafe(F.col("_before")))
     steps = moved.select(
-        "_day",
+        "day_no",
         F.inline(
             F.array(
                 F.struct(F.col("_now").alias("order_status"), F.lit(1).alias("_step")),
@@ -80,17 +89,12 @@ def order_status_by_day(feed: DataFrame) -> DataFrame:
             )
         ),
     )
-    changes = steps.where(F.col("order_status").isNotNull()).groupBy("_day", "order_status").agg(F.sum("_step").alias("_step"))
-    days = heard.agg(F.min(day).alias("_first"), F.max(day).alias("_last")).where(F.col("_first").isNotNull())
-    grid = (
-        heard.select("order_status")
-        .distinct()
-        .crossJoin(F.broadcast(days))
-        .select("order_status", F.explode(F.sequence("_first", "_last")).alias("_day"))
-    )
-    total = Window.partitionBy("order_status").orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return grid.join(changes, ["_day", "order_status"], "left").select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day")).alias("day"),
+    changes = steps.where(F.col("order_status").isNotNull()).groupBy("day_no", "order_status").agg(F.sum("_step").alias("_step"))
+    days = daily.agg(F.min("day_no").alias("_first"), F.max("day_no").alias("_last")).where(F.col("_first").isNotNull())
+    grid = statuses.crossJoin(F.broadcast(days)).select("order_status", F.explode(F.sequence("_first", "_last")).alias("day_no"))
+    total = Window.partitionBy("order_status").orderBy("day_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return grid.join(changes, ["day_no", "order_status"], "left").select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_no")).alias("day"),
         "order_status",
         F.sum(F.coalesce("_step", F.lit(0))).over(total).alias("orders"),
     )

@@ -44,3 +44,7 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = with_arrival(stream_export(spark, data_dir, "shop_orders"))
     return jobs.late_order_quarantine(spark, orders, run_folder(spark, "late_order_quarantine"))
+
+
+def order_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.order_status_stream(spark, stream_export(spark, data_dir, "order_feed"), run_folder(spark, "order_status_stream"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from shoplens.functions.times import parse_time
 from shoplens.operators import clv as clv_ops
-from shoplens.operators import funnel, marketplace
+from shoplens.operators import funnel, marketplace, stages
 from shoplens.sources.schemas import CUSTOMERS, ORDER_ITEMS, SHOP_ORDERS
 from shoplens.sources.checkpoints import materialize
 from shoplens.streaming.feeds import append_facts, read_facts, run_all
@@ -95,6 +95,25 @@ def daily_revenue_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataF
     return marketplace.daily_revenue(order_facts(spark, state), item_facts(spark, state))
 
 
+def order_status_stream(spark: SparkSession, feed: DataFrame, state: str, delay: str = "1 hour") -> DataFrame:
+    """Brings the daily standings up to date and returns orders per day and status, for all days that are over.
+
+    Messages carry the time they arrived.  The stream's state holds the newest message of
+    each order for days that are still open.  Once the watermark, ``delay`` behind the
+    latest arrival, has passed the end of a day, its standings are appended for good and
+    leave the state, so the state holds a day or two of orders however long the feed runs.
+    """
+    heard = feed.where(F.col("order_status").isNotNull()).withColumn("_arrived", F.timestamp_millis("arrived_at_ms"))
+    newest = heard.withWatermark("_arrived", delay).groupBy(F.window("_arrived", "1 day").alias("_day"), "order_id")
+    # Days start at midnight UTC, whatever the session's time zone.
+    day = F.floor(F.unix_seconds(F.col("_day.start")) / 86_400).cast("int")
+    daily = newest.agg(F.expr(stages.NEWEST).alias("newest")).select("order_id", day.alias("day_no"), "newest")
+    writer = daily.writeStream.format("parquet").option("checkpointLocation", f"{state}/checkpoints/order_status")
+    writer.outputMode("append").trigger(availableNow=True).start(f"{state}/facts/order_status").awaitTermination()
+    closed = read_facts(spark, f"{state}/facts/order_status", daily.schema)
+    return stages.status_totals(closed, closed.select("newest.order_status").distinct())
+
+
 def _exists(spark: SparkSession, folder: str) -> bool:
     """Whether a folder of written Parquet files exists; other errors of the storage are raised."""
     try:

@@ -78,3 +78,10 @@ def test_frequent_values_find_every_heavy_key_within_bounds(spark):
             assert k not in got
     for k, est in got.items():
         assert abs(est - truth[k]) <= n / 301
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 792, 1000])
+def test_approximate_cuts_of_few_values_have_the_nearest_rank(spark, n):
+    df = spark.range(1, n + 1).select(F.col("id").cast("double").alias("x"))
+    for r in approx_quantile_cuts(df, "x", (0.33, 0.66)).collect():
+        assert abs(r["cut"] - r["probability"] * n) <= max(0.5, 1 - r["probability"] * n) + 1e-9

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import clv as clv_ops
-from shoplens.operators import funnel, marketplace
+from shoplens.operators import funnel, marketplace, stages
 from shoplens.plans import order_reports, stream_jobs
 from shoplens.sources.files import read_export
-from shoplens.sources.schemas import CUSTOMERS, ORDER_ITEMS, SHOP_ORDERS
+from shoplens.sources.schemas import CUSTOMERS, ORDER_FEED, ORDER_ITEMS, SHOP_ORDERS
 from shoplens.streaming import jobs
 from shoplens.streaming.feeds import stream_files
 
@@ -142,3 +142,21 @@ def test_orders_are_late_against_every_row_before_them(spark, tmp_path, monkeypa
         )
     found = {r["order_id"]: r["reason"] for r in stream_jobs.late_order_quarantine(spark, str(tmp_path)).collect()}
     assert found == {"0-1": "late", "0-4": "no_purchase_time", "0-5": "late", "1-0": "late", "1-3": "late"}
+
+
+def test_order_status_stream_gives_all_closed_days(spark, sf001, tmp_path):
+    """Fed in three arrivals with a restart before each, the stream gives the batch answer for every day that is over."""
+    feed = read_export(spark, sf001, "order_feed")
+    cuts = feed.approxQuantile("arrived_at_ms", [0.4, 0.7], 0.001)
+    folder, state = tmp_path / "feed", str(tmp_path / "state")
+    at = F.col("arrived_at_ms")
+    for i, part in enumerate([at <= cuts[0], (at > cuts[0]) & (at <= cuts[1]), at > cuts[1]]):
+        feed.where(part).coalesce(1).write.parquet(str(folder / f"part_{i}"))
+        found = _rows(jobs.order_status_stream(spark, stream_files(spark, str(folder), ORDER_FEED), state))
+        heard = spark.read.parquet(*[str(folder / f"part_{k}") for k in range(i + 1)])
+        last_day = max(r[0] for r in found)
+        everything = [tuple(r) for r in stages.order_status_by_day(heard).collect()]
+        known = {r[1] for r in found}
+        assert found == sorted(r for r in everything if r[0] <= last_day and r[1] in known)
+        open_days = heard.where(at >= F.unix_seconds(F.lit(f"{last_day} 00:00:00Z").cast("timestamp")) * 1000 + 86_400_000)
+        assert open_days.select(F.floor(at / 86_400_000)).distinct().count() <= 2
