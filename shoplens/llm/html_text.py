@@ -4,7 +4,8 @@ A page becomes a sequence of words and tags.  Words score positive and tags
 negative, with one weight for words and one for each tag name, learned from
 labelled pages: those that mark their article with an ``article`` or ``main``
 element.  One linear scan finds the contiguous run with the highest sum, and its
-text is the page's main text.  Elements that never hold article text (menus,
+text is the page's main text.  On a page that marks its articles itself, the scan
+starts anew in each of them, and the main text is the best run of every article.  Elements that never hold article text (menus,
 headers, footers, sidebars, forms, scripts, styles, adverts, notices, reader
 comments) are cut out before the scan and count as one break.
 
@@ -24,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Quotes count only behind an equals sign.  Nothing is read twice, and a tag cut off by the page's end runs up to there.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)",
     re.S | re.I,
 )
 #: Elements whose whole content is no article text.
@@ -44,6 +46,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark"}
 INLINE |= {"q", "s", "samp", "small", "span", "strong", "strike", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 MARKED = ("article", "main")
+#: The weight of tags that no labelled page has.
+UNSEEN = -0.5
 #: Opening tags that end an open element whose closing tag was left out.
 BLOCKS = "address article aside blockquote body center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
 BLOCKS += " header hgroup hr main menu nav ol p pre search section table ul"
@@ -66,19 +70,19 @@ def _is_aside(name: str, attributes: str) -> bool:
     return any(ASIDE_NAMES.search(next(filter(None, m.groups()), "")) for m in NAMED.finditer(attributes))
 
 
-def _still_open(opened: list[str], name: str, closes: bool) -> int:
-    """How many of the elements in ``opened`` HTML leaves open at a tag."""
+def _still_open(opened: list[str], counts: Counter, name: str, closes: bool) -> int:
+    """How many of the elements in ``opened``, counted by name in ``counts``, HTML leaves open at a tag."""
     ended = {name} if closes else ENDS.get(name, ())
-    left = len(opened)
-    if not any(e in opened for e in ended):
+    left, sought = len(opened), sum(counts[e] for e in ended)
+    if not sought:
         return left
     walls = {"table"} if name in TABLE and (closes or name != "table") else CLOSED
     if not closes and name in ("li", "dt", "dd", "option", "optgroup") or closes and name == "li":
         walls = walls | LISTS
     for k in range(len(opened) - 1, -1, -1):
         if opened[k] in ended:
-            left = k
-            if closes:
+            left, sought = k, sought - 1
+            if closes or not sought:
                 break
         elif opened[k] in walls or closes and name in INLINE and opened[k] not in INLINE:
             break
@@ -93,6 +97,7 @@ def page_tokens(page: str) -> Iterator[tuple[str, str]]:
     """
     at, skipping = 0, 0  # skipping: how many elements are open with the aside's own
     opened: list[str] = []
+    counts: Counter = Counter()
     for m in TOKEN.finditer(page):
         if not skipping and m.start() > at:
             yield "", page[at : m.start()]
@@ -100,9 +105,10 @@ def page_tokens(page: str) -> Iterator[tuple[str, str]]:
         if not m[3]:
             continue
         name, closes = m[3].lower(), bool(m[2])
-        left = _still_open(opened, name, closes)
+        left = _still_open(opened, counts, name, closes)
         own = closes and left == skipping - 1 and opened[left] == name
-        del opened[left:]
+        while len(opened) > left:
+            counts[opened.pop()] -= 1
         if left < skipping:
             skipping = 0
             if own:
@@ -110,6 +116,7 @@ def page_tokens(page: str) -> Iterator[tuple[str, str]]:
         holds = not closes and name not in VOID and not m[4].endswith("/")
         if holds:
             opened.append(name)
+            counts[name] += 1
         if skipping:
             continue
         if holds and _is_aside(name, m[4]):
@@ -137,14 +144,22 @@ def label_counts(page: str) -> Counter:
     return seen if marked else Counter()
 
 
+def tag_weights(seen: dict[str, list[int]]) -> dict[str, float]:
+    """The weight of words (as "") and of each tag, from how often it stands outside and inside articles."""
+    weights = {tag: min(-0.01, math.log((inside + 0.5) / (outside + 0.5))) for tag, (outside, inside) in seen.items() if tag}
+    return weights | {"": 1.0}
+
+
 def fit_weights(pages: DataFrame, html_column: str = "html", max_pages: int = 2_000) -> dict[str, float]:
-    """Learns the weights from at most ``max_pages`` labelled pages, those whose text hashes lowest.
+    """Learns the weights from about ``max_pages`` labelled pages, chosen by a hash of their text and counted where they lie.
 
     A tag scores the logarithm of its odds of standing inside an article, at most
-    -0.1, so every tag is negative; a word scores 1.  Tags never seen score -2.
+    -0.01, so every tag is negative; a word scores 1.  Tags never seen score ``UNSEEN``.
     """
-    body = F.col(html_column)
-    sample = pages.where(body.rlike("(?i)<(article|main)[ >]")).select(body.alias("page"), F.xxhash64(body).alias("_h"))
+    marked = pages.where(F.col(html_column).rlike("(?i)<(article|main)[ >]")).select(F.col(html_column).alias("page"))
+    parts = 1 << 30
+    share = min(1.0, max_pages / max(marked.count(), 1))
+    sample = marked.where(F.pmod(F.xxhash64("page"), F.lit(parts)) < int(parts * share))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
@@ -157,38 +172,51 @@ def fit_weights(pages: DataFrame, html_column: str = "html", max_pages: int = 2_
             [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.bool_(), pa.int64()))], ["tag", "inside", "n"]
         )
 
-    counted = sample.orderBy("_h").limit(max_pages).select("page").mapInArrow(count, "tag string, inside boolean, n long")
+    counted = sample.mapInArrow(count, "tag string, inside boolean, n long")
     seen: dict[str, list[int]] = {}
     # Tag names come from pages, so only the most frequent ones are fetched.
     rows = counted.groupBy("tag", "inside").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tag").limit(1_000)
     for tag, inside, n in rows.collect():
         seen.setdefault(tag, [0, 0])[inside] += n
-    weights = {t: min(-0.1, math.log((i + 0.5) / (o + 0.5))) for t, (o, i) in seen.items() if t}
-    # Leaving the article must cost more than any text behind its end can earn back.
-    weights |= {t: -1e6 for t, (o, i) in seen.items() if t.lstrip("/") in MARKED and o > i}
-    return weights | {"": 1.0}
+    return tag_weights(seen)
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The text of the best-scoring run, blocks joined by one space and references decoded."""
+def best_runs(tokens: list[tuple[str, str]], weights: dict[str, float]) -> list[slice]:
+    """The best-scoring run of each marked article, or of the whole page if it marks none."""
+    mark = next((m for m in MARKED if any(tag == m for tag, _ in tokens)), None)
+    found, depth = [], 0
     best = run = 0.0
-    start = 0
-    span = (0, 0)
-    tokens = list(page_tokens(page or ""))
-    for k, (tag, text) in enumerate(tokens):
-        run += weights.get(tag, -2.0) if tag else weights[""] * len(text.split())
+    start, span = 0, None
+    for k, (tag, text) in enumerate([*tokens, (f"/{mark}", "")]):
+        if mark and tag in (mark, f"/{mark}"):
+            after = depth + 1 if tag == mark else max(0, depth - 1)
+            if not (depth and after):  # an article within another belongs to it
+                if depth and span:
+                    found.append(span)
+                best, run, start, span = 0.0, 0.0, k + 1, None
+            depth = after
+            continue
+        run += weights.get(tag, UNSEEN) if tag else weights[""] * len(text.split())
         if run <= 0:
             run, start = 0.0, k + 1
         elif run > best:
-            best, span = run, (start, k + 1)
-    blocks, block = [], []
-    for tag, text in tokens[slice(*span)]:
-        if not tag:
-            block.append(text)
-        elif tag.lstrip("/") not in INLINE:
-            blocks.append("".join(block))
-            block = []
-    blocks.append("".join(block))
+            best, span = run, slice(start, k + 1)
+    return found if mark else [span] if span else []
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """The text of the best runs, blocks joined by one space and references decoded."""
+    tokens = list(page_tokens(page or ""))
+    blocks = []
+    for run in best_runs(tokens, weights):
+        block = []
+        for tag, text in tokens[run]:
+            if not tag:
+                block.append(text)
+            elif tag.lstrip("/") not in INLINE:
+                blocks.append("".join(block))
+                block = []
+        blocks.append("".join(block))
     return " ".join(" ".join(html.unescape(b).split()) for b in blocks if b and not b.isspace()).strip()
 
 

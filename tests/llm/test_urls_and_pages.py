@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from shoplens.llm import html_text, urls
@@ -97,3 +99,30 @@ def test_article_without_its_mark_is_found_by_its_words(spark):
 def test_no_pages_give_no_texts(spark, columns):
     pages = spark.createDataFrame([], columns)
     assert html_text.extract_main_text(pages, html_text.fit_weights(pages)).count() == 0
+
+
+WEIGHTS = {"": 1.0, "p": -0.01, "/p": -0.01, "article": -3.0, "/article": -3.0, "div": -2.0, "/div": -2.0}
+
+
+@pytest.mark.parametrize(
+    "body, words",
+    [
+        ("<p title=it's>One two</p><p>It's three</p><p>four</p>", "One two It's three four"),
+        ("<p title = 'a > b'>One</p><p title=\"it's\">two</p>", "One two"),
+        ("<article><p>One</p></article><div>and</div><article><p>two</p></article>", "One two"),
+        ("<main>Skip<article>One<article>inner</article>two</article></main>", "One inner two"),
+        ("<main><h1>A</h1><div><div><div>long text here</div></div></div></main>", "long text here"),
+        ("<article>One</article><p a=\"b>two", "One"),
+        ("1 < 2 &lt; 3", "1 < 2 < 3"),
+    ],
+)
+def test_main_text_of_odd_markup(body, words):
+    assert html_text.main_text(body, WEIGHTS) == words
+
+
+@pytest.mark.parametrize("piece", ["<p title=it's>word ", "<p <p ", "<!", "<a b=\"", "<a b='c\" d=", "<div>", "<div><p>", "</p>word ", "<script>", "<p>word</p>"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    page = piece * (2_000_000 // len(piece))
+    begin = time.process_time()
+    html_text.main_text(page, WEIGHTS)
+    assert time.process_time() - begin < 20
