@@ -1,11 +1,15 @@
-"""What cohorts of new buyers earn, month by month since their first purchase."""
+"""How people develop: what cohorts of new buyers earn, and who moves between value segments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.rfm import person_orders
+from shoplens.operators.clv import finish_metrics
+from shoplens.operators.quantiles import exact_quantiles
+from shoplens.operators.rfm import person_orders, person_orders_with_items
+from shoplens.operators.segments import SEGMENT_LABELS, SEGMENT_PROBS
+from shoplens.sources.checkpoints import materialize
 
 
 def cohort_lifetime_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -43,3 +47,50 @@ def cohort_lifetime_value(orders: DataFrame, items: DataFrame, customers: DataFr
         total.alias("cumulative_revenue"),
         (total / F.col("persons")).alias("value_per_person"),
     )
+
+
+def quarterly_clv(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each person's CLV at the end of every quarter from their first to the last of all: customer_unique_id, quarter, clv.
+
+    Orders are reduced to one row per person and quarter, and running totals over a
+    person's quarters give what they had bought by each quarter's end.
+    """
+    rows = person_orders_with_items(orders, items, customers).withColumn("quarter", F.trunc(F.to_date("purchase_ts"), "quarter"))
+    parts = materialize(
+        rows.groupBy("customer_unique_id", "quarter").agg(
+            F.sum("revenue").alias("_revenue"),
+            F.count(F.lit(1)).alias("order_count"),
+            F.min("purchase_ts").alias("_first"),
+            F.max("purchase_ts").alias("_last"),
+            F.max("has_items").alias("_has_items"),
+        )
+    )
+    last = parts.agg(F.max("quarter").alias("_end"))
+    first = parts.groupBy("customer_unique_id").agg(F.min("quarter").alias("_begin")).crossJoin(F.broadcast(last))
+    grid = first.select("customer_unique_id", F.explode(F.expr("sequence(_begin, _end, interval 3 months)")).alias("quarter"))
+    so_far = Window.partitionBy("customer_unique_id").orderBy("quarter").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        name: total(name).over(so_far)
+        for name, total in [("_revenue", F.sum), ("order_count", F.sum), ("_first", F.min), ("_last", F.max), ("_has_items", F.max)]
+    }
+    by_then = grid.join(parts, ["customer_unique_id", "quarter"], "left").withColumns(running)
+    return finish_metrics(by_then, "customer_unique_id", ("quarter",)).select("customer_unique_id", "quarter", "clv")
+
+
+def segment_migration(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Persons per quarter and pair of value segments, at the end of the quarter before and of this one.
+
+    Every quarter has cuts of its own, taken from CLV rounded to cents; the segment before
+    is null for persons who had none.
+    """
+    clv = materialize(quarterly_clv(orders, items, customers).withColumn("clv", F.round("clv", 2)))
+    cuts = exact_quantiles(clv, "clv", SEGMENT_PROBS, by=("quarter",)).groupBy("quarter").agg(
+        *[F.max(F.when(F.col("probability") == p, F.round("cut", 2))).alias(f"_{i}") for i, p in enumerate(SEGMENT_PROBS)]
+    )
+    low, medium, high = SEGMENT_LABELS
+    segment = F.when(F.col("clv") <= F.col("_0"), low).when(F.col("clv") <= F.col("_1"), medium).otherwise(high)
+    # One row for each quarter: small enough to send to every task.
+    placed = clv.join(F.broadcast(cuts), "quarter").select("customer_unique_id", "quarter", segment.alias("to_segment"))
+    before = F.lag("to_segment").over(Window.partitionBy("customer_unique_id").orderBy("quarter"))
+    moves = placed.withColumn("from_segment", before).groupBy("quarter", "from_segment", "to_segment")
+    return moves.agg(F.count(F.lit(1)).alias("persons"))

@@ -18,8 +18,8 @@ from shoplens.sources.checkpoints import materialize
 SCORE_PROBS = (0.2, 0.4, 0.6, 0.8)
 
 
-def person_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per dated order of a known customer: person, order_id, purchase_ts, revenue (decimal, 0 without items)."""
+def person_orders_with_items(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per dated order of a known customer: person, order_id, purchase_ts, revenue (decimal, 0 without items), has_items."""
     # Written out first, so that Spark can split a customer with very many orders in the join.
     people = materialize(customer_rows(customers).select("customer_id", "customer_unique_id"))
     heads = order_heads(orders).where(F.col("purchase_ts").isNotNull())
@@ -27,10 +27,21 @@ def person_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
     return (
         heads.join(totals, "order_id", "left")
         .join(people, "customer_id")
-        .select("customer_unique_id", "order_id", "purchase_ts", F.coalesce("revenue", F.lit(0)).alias("revenue"))
+        .select(
+            "customer_unique_id",
+            "order_id",
+            "purchase_ts",
+            F.coalesce("revenue", F.lit(0)).alias("revenue"),
+            F.col("revenue").isNotNull().alias("has_items"),
+        )
     )
 
 
+def person_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`person_orders_with_items` without ``has_items``."""
+    return person_orders_with_items(orders, items, customers).drop("has_items")
+
+
 def _score(value: str, higher_is_better: bool = True):
     """1..5 from the number of quintile cuts strictly below the value (a value on a cut takes the lower band)."""
     above = sum(

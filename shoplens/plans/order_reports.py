@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import audits, baskets, cleaning, cohorts, funnel, marketplace, orders as order_ops, rfm, stages
+from shoplens.operators import (
+    audits,
+    baskets,
+    cleaning,
+    cohorts,
+    dashboard,
+    funnel,
+    marketplace,
+    orders as order_ops,
+    rfm,
+    service,
+    stages,
+)
 from shoplens.operators.heavy_hitters import frequent_values
 from shoplens.plans.inputs import Exports
 
@@ -170,3 +182,22 @@ def dangling_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures of every numeric column of the eight exports, with the types that the files declare."""
     return audits.numeric_column_profile({n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in EXPORT_TABLES})
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = Exports(spark, data_dir)
+    return cohorts.segment_migration(ex.orders, ex.items, ex.customers)
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = Exports(spark, data_dir)
+    return dashboard.dashboard_cube(ex.orders, ex.items, ex.customers, ex["products"], ex["category_names"])
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = Exports(spark, data_dir)
+    return service.seller_scorecard(ex.items, ex.orders, ex["order_reviews"])
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.complaint_words(Exports(spark, data_dir)["order_reviews"])

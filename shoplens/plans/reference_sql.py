@@ -576,3 +576,64 @@ NUMERIC_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 STRICT_ORDER_LOAD_SQL = f"""SELECT order_purchase_timestamp AS purchase_text, count(*) AS order_rows FROM shop_orders
 WHERE order_purchase_timestamp <> '' AND {_t('order_purchase_timestamp')} IS NULL GROUP BY 1"""
+
+SEGMENT_MIGRATION_SQL = f"""WITH {_PERSON_ORDERS.strip()},
+p AS (SELECT po.*, po.order_id IN (SELECT order_id FROM order_items) AS has_items FROM po),
+q AS (
+  SELECT unnest(generate_series(date_trunc('quarter', min(ts)), date_trunc('quarter', max(ts)), INTERVAL 3 MONTH))::DATE AS quarter FROM p
+),
+m AS (
+  SELECT quarter, customer_unique_id AS u, sum(revenue)::DOUBLE AS r, count(*) AS n, greatest(date_sub('day', min(ts), max(ts)), 1) / 365.0 AS y
+  FROM q JOIN p ON ts < quarter + INTERVAL 3 MONTH GROUP BY 1, 2 HAVING bool_or(has_items)
+),
+v AS (SELECT quarter, u, round((r / n) * (n / y::DOUBLE) * 3 * 0.6, 2) AS clv FROM m),
+c AS (SELECT quarter, round(quantile_cont(clv, 0.33), 2) AS c1, round(quantile_cont(clv, 0.66), 2) AS c2 FROM v GROUP BY 1),
+s AS (
+  SELECT quarter, u, CASE WHEN clv <= c1 THEN 'Low CLV' WHEN clv <= c2 THEN 'Medium CLV' ELSE 'High CLV' END AS to_segment
+  FROM v JOIN c USING (quarter)
+)
+SELECT s.quarter, b.to_segment AS from_segment, s.to_segment, count(*) AS persons
+FROM s LEFT JOIN s b ON b.u = s.u AND b.quarter = s.quarter - INTERVAL 3 MONTH GROUP BY 1, 2, 3"""
+
+DASHBOARD_CUBE_SQL = f"""WITH {_PERSON_ORDERS.strip()},
+st AS (SELECT DISTINCT customer_id, coalesce(customer_state, 'unknown') AS customer_state FROM customers),
+o AS (
+  SELECT h.order_id, date_trunc('month', h.ts)::DATE AS month, st.customer_state, c.customer_unique_id
+  FROM heads h JOIN cust c USING (customer_id) JOIN st USING (customer_id) WHERE h.ts IS NOT NULL
+),
+n AS (
+  SELECT product_id, coalesce(product_category_name_english, product_category_name) AS category
+  FROM products LEFT JOIN category_names USING (product_category_name)
+),
+l AS (
+  SELECT o.*, coalesce(n.category, 'unknown') AS category, i.price
+  FROM o JOIN (SELECT DISTINCT * FROM order_items) i USING (order_id) LEFT JOIN n USING (product_id)
+)
+SELECT month, customer_state, category, coalesce(sum(price::DECIMAL(28,6)), 0)::DOUBLE AS revenue, count(*) AS items,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS persons
+FROM l GROUP BY CUBE (month, customer_state, category) HAVING count(*) > 0"""
+
+SELLER_SCORECARD_SQL = f"""WITH s AS (SELECT seller_id, order_id, max({_t('shipping_limit_date')}) AS due FROM order_items GROUP BY 1, 2),
+o AS (
+  SELECT order_id, bool_or(coalesce(order_status = 'canceled', false)) AS canceled, min({_t('order_delivered_carrier_date')}) AS handover
+  FROM shop_orders GROUP BY 1
+),
+r AS (
+  SELECT s.seller_id, count(*) AS reviews, avg(review_score) AS avg_score
+  FROM s JOIN order_reviews USING (order_id) WHERE review_score IS NOT NULL GROUP BY 1
+),
+c AS (
+  SELECT seller_id, count(*) AS orders, count(*) FILTER (canceled) AS canceled_orders, count(handover > due) AS timed_orders,
+         avg((handover > due)::INTEGER) AS late_share
+  FROM s LEFT JOIN o USING (order_id) GROUP BY 1
+)
+SELECT c.*, coalesce(reviews, 0) AS reviews, avg_score FROM c LEFT JOIN r USING (seller_id)"""
+
+COMPLAINT_WORDS_SQL = r"""WITH m AS (
+  SELECT review_score <= 2 AS bad, list_distinct(regexp_extract_all(lower(nfc_normalize(review_comment_message)), '\p{L}[\p{L}\p{M}]*')) AS words
+  FROM order_reviews WHERE review_score IS NOT NULL AND review_comment_message IS NOT NULL
+),
+w AS (SELECT bad, unnest(words) AS word FROM m)
+SELECT word, count(*) AS reviews, count(*) FILTER (bad) AS bad_reviews,
+       (count(*) FILTER (bad) / count(*)) / nullif((SELECT avg(bad::INTEGER) FROM m), 0) AS lift
+FROM w GROUP BY 1"""

@@ -69,6 +69,10 @@ CASES = {
     "dangling_keys": (order_reports.dangling_keys, ref.DANGLING_KEYS_SQL),
     "numeric_column_profile": (order_reports.numeric_column_profile, ref.NUMERIC_COLUMN_PROFILE_SQL),
     "strict_order_load": (storage_jobs.strict_order_load, ref.STRICT_ORDER_LOAD_SQL),
+    "segment_migration": (order_reports.segment_migration, ref.SEGMENT_MIGRATION_SQL),
+    "dashboard_cube": (order_reports.dashboard_cube, ref.DASHBOARD_CUBE_SQL),
+    "seller_scorecard": (order_reports.seller_scorecard, ref.SELLER_SCORECARD_SQL),
+    "complaint_words": (order_reports.complaint_words, ref.COMPLAINT_WORDS_SQL),
     "order_funnel_stream": (stream_jobs.order_funnel_stream, ref.ORDER_FUNNEL_SQL),
     "daily_revenue_stream": (stream_jobs.daily_revenue_stream, ref.DAILY_REVENUE_SQL),
     "clv_stream": (stream_jobs.clv_stream, ref.CLV_ALL_ORDERS_SQL),
