@@ -35,7 +35,7 @@ TYPED_ORDERS = StructType(
 
 
 def store_name(data_dir: str) -> str:
-    """A catalog database name tied to the address of one export folder, as given."""
+    """The start of the catalog names of one export folder's stored tables, tied to its address as given."""
     return f"shop_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
@@ -43,6 +43,11 @@ def store_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/shoplens/tables/{store_name(data_dir)}"
 
 
+def stored_database(spark: SparkSession, data_dir: str) -> str:
+    """The catalog database that holds the three tables as of the latest finished load."""
+    return catalog.register_tables(spark, store_name(data_dir), store_folder(spark, data_dir), SCHEMAS)
+
+
 def _row_counts(spark: SparkSession, store: str) -> dict[str, int]:
     return {t: catalog.stored_table(spark, store, t, schema).count() for t, schema in SCHEMAS.items()}
 
@@ -64,7 +69,7 @@ def load_tables_once(spark: SparkSession, data_dir: str) -> DataFrame:
     load = not any(before.values())
     if load:
         _load(spark, data_dir)
-    catalog.register_tables(spark, store_name(data_dir), store, SCHEMAS)
+    stored_database(spark, data_dir)
     after = _row_counts(spark, store) if load else before
     rows = [(t, before[t], load, after[t]) for t in STORED_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, loaded boolean, rows_after bigint")
@@ -74,7 +79,7 @@ def replace_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the three stored tables together with the exports; returns the stored item lines."""
     _load(spark, data_dir)
     store = store_folder(spark, data_dir)
-    catalog.register_tables(spark, store_name(data_dir), store, SCHEMAS)
+    stored_database(spark, data_dir)
     return catalog.stored_table(spark, store, "order_items", ORDER_ITEMS)
 
 

@@ -3,7 +3,8 @@
 A store is a folder under the shared output root.  Every load writes all its tables
 into a new folder and then, last of all, one row that names this folder.  Readers
 follow the latest such row, so they see the old tables or the new ones, whole,
-wherever a load stops.  The catalog's tables are pointed at the same files.
+wherever a load stops.  In the catalog every load has a database of its own, whose
+tables never change; the latest load's number says which one is current.
 """
 
 from __future__ import annotations
@@ -25,15 +26,20 @@ def table_create(spark: SparkSession, name: str, schema: StructType, location: s
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
 
 
-def current_load(spark: SparkSession, store: str) -> str | None:
-    """The folder of the latest finished load, or None before the first."""
+def _latest_load(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """Number and folder of the latest finished load; 0 and None before the first."""
     try:
         loads = spark.read.parquet(f"{store}/finished")
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
+            return 0, None
         raise
-    return loads.agg(F.max_by("folder", F.struct("number", "folder"))).first()[0]
+    return tuple(loads.agg(F.max(F.struct("number", "folder"))).first()[0])
+
+
+def current_load(spark: SparkSession, store: str) -> str | None:
+    """The folder of the latest finished load, or None before the first."""
+    return _latest_load(spark, store)[1]
 
 
 def stored_table(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
@@ -52,20 +58,19 @@ def replace_tables(spark: SparkSession, store: str, tables: dict[str, DataFrame]
 
 def finish_load(spark: SparkSession, store: str, folder: str) -> None:
     """Makes ``folder`` the store's latest finished load."""
-    before = 0
-    if current_load(spark, store):
-        before = spark.read.parquet(f"{store}/finished").agg(F.max("number")).first()[0]
-    row = spark.createDataFrame([(before + 1, folder)], "number long, folder string")
+    row = spark.createDataFrame([(_latest_load(spark, store)[0] + 1, folder)], "number long, folder string")
     row.coalesce(1).write.mode("append").parquet(f"{store}/finished")
 
 
-def register_tables(spark: SparkSession, database: str, store: str, schemas: dict[str, StructType]) -> None:
-    """Points the catalog's tables at the latest finished load, or at empty folders before the first."""
+def register_tables(spark: SparkSession, name: str, store: str, schemas: dict[str, StructType]) -> str:
+    """The catalog database of the latest finished load, created if it is missing; its tables are empty before the first.
+
+    All tables of one database belong to one load, so whoever reads them by the name
+    returned here sees tables that fit together, also while another load takes place.
+    """
+    number, folder = _latest_load(spark, store)
+    database = f"{name}_load_{number}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    folder = current_load(spark, store) or f"{store}/empty"
-    for name, schema in schemas.items():
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{folder}/{name}'")
-            spark.catalog.refreshTable(f"{database}.{name}")
-        else:
-            table_create(spark, f"{database}.{name}", schema, f"{folder}/{name}")
+    for table, schema in schemas.items():
+        table_create(spark, f"{database}.{table}", schema, f"{folder or f'{store}/empty'}/{table}")
+    return database

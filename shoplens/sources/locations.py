@@ -22,6 +22,9 @@ def shared_root(spark: SparkSession) -> str:
         value = conf.get(key, None)
         if value:
             return value.rstrip("/")
+    context = spark.sparkContext
+    if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError(f"set {OUTPUT_ROOT_KEY} or spark.checkpoint.dir to a folder that all machines of the cluster share")
     return conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

@@ -111,5 +111,37 @@ def test_a_load_that_stops_midway_is_done_again_whole(spark, sf001, tmp_path, mo
     assert storage_jobs.clv_delivered(spark, str(tmp_path)).count() > 0
     lines = storage_jobs.replace_stored_tables(spark, str(tmp_path))
     assert lines.count() == spark.read.parquet(f"{sf001}/order_items.parquet").count()
-    database = storage_jobs.store_name(str(tmp_path))
+    database = storage_jobs.stored_database(spark, str(tmp_path))
     assert spark.table(f"{database}.order_items").count() == lines.count()
+
+
+def test_catalog_tables_of_two_loads_are_never_mixed(spark, tmp_path, monkeypatch):
+    """Reads the catalog's tables after every step of a second load that stops once on its way."""
+    sizes = dict.fromkeys(storage_jobs.STORED_TABLES, 1)
+
+    def export(n):
+        for source, schema in storage_jobs.STORED_TABLES.values():
+            spark.createDataFrame([(None,) * len(schema)] * n, schema).write.mode("overwrite").parquet(f"{tmp_path}/{source}.parquet")
+
+    def read():
+        database = storage_jobs.stored_database(spark, str(tmp_path))
+        return {t: spark.table(f"{database}.{t}").count() for t in sizes}
+
+    assert read() == dict.fromkeys(sizes, 0)
+    export(1)
+    storage_jobs.load_tables_once(spark, str(tmp_path))
+    assert read() == sizes
+    seen, cast, finish = [], catalog.new_run_name, catalog.finish_load
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    export(2)
+    monkeypatch.setattr(catalog, "new_run_name", lambda: seen.append(read()) or cast())
+    monkeypatch.setattr(catalog, "finish_load", stop)
+    with pytest.raises(KeyboardInterrupt):
+        storage_jobs.replace_stored_tables(spark, str(tmp_path))
+    assert read() == sizes and seen == [sizes]
+    monkeypatch.setattr(catalog, "finish_load", lambda *args: seen.append(read()) or finish(*args))
+    storage_jobs.replace_stored_tables(spark, str(tmp_path))
+    assert read() == dict.fromkeys(sizes, 2) and seen == [sizes] * 3
