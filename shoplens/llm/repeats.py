@@ -41,6 +41,8 @@ LENGTH, ANCHOR = 400, 64
 PIECE, STRETCHES = 1 << 19, 20_000
 #: Different stretches that may share an anchor, or a longer core, before they are split.
 CROWDED = 5_000
+#: Documents with crowded anchors whose keys are sent to all tasks; with more of them, all texts are shuffled once more.
+HOLDERS = 1 << 20
 ANCHORS = "array<struct<anchor:long,stretch:long,at:int,first:int,last:int>>"
 PLACE_BITS = 22
 
@@ -231,18 +233,23 @@ def remove_repeats(
 
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     size = F.col("last") - F.col("first") + length
+
+    def with_bytes(rows: DataFrame, own: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({"id": "_id", "text_hash": "_hash"}).join(own, same).select(
+            F.xxhash64("anchor").alias("core"), "id", "text_hash", "at", "first", "last",
+            F.substring(F.col("text").cast("binary"), F.col("first") + 1, size).alias("bytes"),
+        )
+
     # The texts are dealt out in the same way here and below, so that Spark shuffles them once.
-    lined = mixed.withColumnsRenamed({"id": "_id", "text_hash": "_hash"}).join(texts, same).select(
-        F.xxhash64("anchor").alias("core"), "id", "text_hash", "at", "first", "last",
-        F.substring(F.col("text").cast("binary"), F.col("first") + 1, size).alias("bytes"), "kinds",
-    )
-    few, crowded = F.col("kinds") <= CROWDED, F.col("kinds") > CROWDED
-    n, known = mixed.where(few).count(), []
-    if mixed.where(crowded).isEmpty():
-        lined = lined.drop("kinds")
-    else:
-        split, *known = split_crowded(materialize(lined.where(crowded).drop("core", "kinds")), length, anchor)
-        n, lined = n + split.count(), lined.where(few).drop("kinds").union(split)
+    lined = with_bytes(mixed.where(F.col("kinds") <= CROWDED), texts)
+    crowded = mixed.where(F.col("kinds") > CROWDED)
+    n, known = mixed.where(F.col("kinds") <= CROWDED).count(), []
+    holders = crowded.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    if held := holders.count():
+        # Few documents hold crowded anchors as a rule; then only their texts are moved for them.
+        own = texts.join(F.broadcast(holders), same, "left_semi") if held <= HOLDERS else texts
+        split, *known = split_crowded(materialize(with_bytes(crowded, own).drop("core")), length, anchor)
+        n, lined = n + split.count(), lined.union(split)
     lined = lined.withColumn("group", F.pmod("core", F.lit(max(1, -(-n // STRETCHES))))).drop("core")
     kind = f"id {dict(texts.dtypes)['id']}, text_hash long, first int, last int"
     across = lined.groupBy("group").applyInArrow(lambda group: _runs(group, length), kind)

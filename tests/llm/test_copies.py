@@ -99,10 +99,14 @@ def texts_with_repeats(seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("piece, crowded", [(repeats.PIECE, repeats.CROWDED), (64, repeats.CROWDED), (repeats.PIECE, 2)])
-def test_repeats_equal_brute_force(spark, monkeypatch, seed, piece, crowded):
+@pytest.mark.parametrize(
+    "piece, crowded, holders",
+    [(repeats.PIECE, repeats.CROWDED, 9), (64, repeats.CROWDED, 9), (repeats.PIECE, 2, repeats.HOLDERS), (repeats.PIECE, 2, 0)],
+)
+def test_repeats_equal_brute_force(spark, monkeypatch, seed, piece, crowded, holders):
     monkeypatch.setattr(repeats, "PIECE", piece)
     monkeypatch.setattr(repeats, "CROWDED", crowded)
+    monkeypatch.setattr(repeats, "HOLDERS", holders)
     texts, length = texts_with_repeats(seed), 20
     docs = spark.createDataFrame([(i, t, b"") for i, t in enumerate(texts)], "doc_id long, text string, kept binary")
     bodies = [(t or "").encode() for t in texts]
