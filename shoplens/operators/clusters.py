@@ -37,7 +37,7 @@ def person_features(partials: DataFrame) -> DataFrame:
     return raw.crossJoin(F.broadcast(raw.agg(*moments))).withColumns(scaled).select(*raw.columns)
 
 
-def fit_clusters(people: DataFrame, k: int = 4, starts: int = 6, rounds: int = 50) -> KMeansModel | None:
+def fit_clusters(people: DataFrame, k: int = 4, starts: int = 4, rounds: int = 40) -> KMeansModel | None:
     """The k-means model with the least sum of squared distances of several random starts; None without people."""
     points = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(people).select("_features")
     # People with equal features are one weighted point, which every pass then reads once.
