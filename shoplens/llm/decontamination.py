@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import ALPHANUMERIC, hashed_groups, utf8, word_hashes
+from shoplens.sources.checkpoints import materialize
 
 WINDOW = 10
 #: Benchmark text that travels to the tasks at once; a larger benchmark is searched for in several blocks.
@@ -159,32 +161,46 @@ def words_inside(matches: Column) -> Column:
     return F.aggregate(F.array_sort(matches), start, step)["n"]
 
 
+def _passages(items: DataFrame) -> Passages:
+    return Passages.of([tuple(r) for r in items.collect()])
+
+
+def _match_in_blocks(docs: DataFrame, items: DataFrame, blocks: int, text: str) -> DataFrame:
+    """Adds ``n_words`` and ``matches``; matches are written for each block under a hash of the text that holds them."""
+    texts = docs.select(F.sha2(F.col(text), 256).alias("_text_hash"), F.col(text).alias("t"))
+    block_of = F.pmod(F.xxhash64("t", "i"), F.lit(blocks))
+    parts = []
+    for block in range(blocks):
+        search = _matches(_passages(items.where(block_of == block)))
+        held = texts.select("_text_hash", search(F.col("t")).alias("f")).where(F.size("f.matches") > 0)
+        parts.append(materialize(held.select("_text_hash", "f.matches").dropDuplicates(["_text_hash"])))
+    found = reduce(DataFrame.union, parts).groupBy("_text_hash").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    counted = docs.withColumns({"_text_hash": F.sha2(F.col(text), 256), "n_words": _matches(Passages.of([]))(F.col(text))["n_words"]})
+    none = F.array().cast(MATCH)
+    return counted.join(found, "_text_hash", "left").withColumn("matches", F.coalesce("matches", none)).drop("_text_hash")
+
+
 def match_benchmark(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """Adds ``n_words``, ``n_hit``, ``items`` (distinct matched ids as strings, sorted) and ``matches`` to every row.
 
     ``matches`` holds (start, n, item): the first word, counted from 0, the number
-    of words and the item of each longest match.  The benchmark is measured first
-    and searched for in blocks, so what travels to a task has a fixed bound.
+    of words and the item of each longest match.  A benchmark of more than
+    ``BLOCK_BYTES`` is searched for in blocks, one after another: the driver and each
+    task hold one block at a time, and what a block finds is written before the next.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("i"), F.col(item_text).alias("t")).where("t is not null")
     size = items.agg(F.sum(F.octet_length("t") + 64)).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("t", "i"), F.lit(blocks)) == block) if blocks > 1 else items
-        found.append(_matches(Passages.of([tuple(r) for r in part.collect()]))(F.col(text)))
-    names = [f"_block{k}" for k in range(blocks)]
-    matched = docs.withColumns(dict(zip(names, found)))
-    matched = matched.withColumn("matches", F.concat(*[F.col(f"{n}.matches") for n in names]))
+    if blocks == 1:
+        matched = docs.withColumn("_found", _matches(_passages(items))(F.col(text)))
+        matched = matched.withColumns({"n_words": F.col("_found.n_words"), "matches": F.col("_found.matches")}).drop("_found")
+    else:
+        matched = _match_in_blocks(docs, items, blocks, text)
     return matched.withColumns(
-        {
-            "n_words": F.col("_block0.n_words"),
-            "n_hit": words_inside(F.col("matches")),
-            "items": F.array_sort(F.array_distinct(F.array_compact(F.col("matches.item")))),
-        }
-    ).drop(*names)
+        {"n_hit": words_inside(F.col("matches")), "items": F.array_sort(F.array_distinct(F.array_compact(F.col("matches.item"))))}
+    )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -8,9 +8,11 @@ fills one given place, so every place fills.  Sketches of similar sets agree in
 as many places as the sets do.
 
 Documents with equal sets are joined first.  Of the others, those that agree in all
-places of some band form candidate groups, and within a group every pair that is not
-linked already, directly or through others, is compared on full sets.  Links are
-pairs with ``100 * intersection >= percent * union``.
+places of some band share a bucket, and only they are compared, on full sets.  First
+each is compared with its buckets' first document, which ties together most of a
+large group of copies in linear work.  In buckets that still hold several components,
+everything outside the largest one is then compared with the rest of the bucket.
+Links are pairs with ``100 * intersection >= percent * union``.
 
 A text of fewer than five words is one shingle as a whole.  A document without words
 or text is linked with nothing and is its own component.
@@ -33,7 +35,7 @@ SHINGLE = 5
 PLACES = 320
 #: Bands are as wide as they can be while a pair that is just similar enough is missed less often than this.
 MISSED = 1 / 30_000
-#: Members of a candidate group that one task compares; larger groups are split into pairs of blocks.
+#: Members of a bucket that one task compares; larger buckets are split into pairs of blocks.
 BLOCK = 1_500
 SIGNATURE = "struct<n_shingles:long,set_a:long,set_b:long,bands:array<long>>"
 
@@ -116,14 +118,18 @@ def _signatures(percent: int):
     return F.arrow_udf(sign, SIGNATURE)
 
 
-def link_sets(sets: list[np.ndarray], percent: int, left: int | None = None) -> np.ndarray:
+def link_sets(sets: list[np.ndarray], percent: int, left: int | None = None, known: np.ndarray | None = None) -> np.ndarray:
     """For each set the first one it is linked with, directly or through others.
 
-    Every pair is compared unless it is in one component already.  With ``left``,
-    only pairs of one of the first ``left`` sets and one of the rest are.
+    Every pair is compared unless it is in one component already; ``known`` numbers
+    the components at the start.  With ``left``, only pairs of one of the first
+    ``left`` sets and one of the rest are compared.
     """
     n = len(sets)
     label, sizes = np.arange(n), np.array([len(s) for s in sets])
+    if known is not None:
+        _, first, number = np.unique(known, return_index=True, return_inverse=True)
+        label = first[number]
     start = np.concatenate([[0], np.cumsum(sizes)])
     flat = np.concatenate(sets)
     for i in range(n - 1 if left is None else left):
@@ -147,20 +153,66 @@ def link_sets(sets: list[np.ndarray], percent: int, left: int | None = None) ->
 
 
 def _verified(group: pa.Table, percent: int) -> pa.Table:
-    """Edges (a, b) that tie together the linked members of one pair of blocks."""
+    """Edges (a, b) that tie together the linked members of one pair of blocks, or of a block with itself."""
     a, b = group["block_a"][0].as_py(), group["block_b"][0].as_py()
     order = np.argsort(np.where(group["block"].to_numpy() == a, 0, 1), kind="stable")
     sets = [s for part in shingle_sets(group["text"].combine_chunks()) for s in part]
-    ids = group["rep"].to_numpy()[order]
-    label = link_sets([sets[k] for k in order], percent, None if a == b else int((group["block"].to_numpy() == a).sum()))
+    ids, known = group["rep"].to_numpy()[order], group["component"].to_numpy()[order]
+    left = None if a == b else int((group["block"].to_numpy() == a).sum())
+    label = link_sets([sets[k] for k in order], percent, left, known)
     tied = np.flatnonzero(label != np.arange(len(label)))
     return pa.table({"a": pa.array(ids[tied], pa.int64()), "b": pa.array(ids[label[tied]], pa.int64())})
 
 
-def _pairs_of_blocks(block: Column, blocks: Column) -> Column:
-    """The pairs (a, b), a <= b, of blocks that a block takes part in."""
-    each = F.sequence(F.lit(0), blocks - 1)
-    return F.transform(each, lambda k: F.struct(F.least(k, block).alias("block_a"), F.greatest(k, block).alias("block_b")))
+def _compared(placed: DataFrame, texts: DataFrame, pairs: Column, percent: int) -> DataFrame:
+    """Edges between linked members; ``placed`` has rep, bucket, component and block, ``pairs`` the block pairs of a row."""
+    each = placed.withColumn("_pair", F.explode(pairs)).select("rep", "bucket", "component", "block", "_pair.*")
+    groups = each.join(texts, "rep").groupBy("bucket", "block_a", "block_b")
+    # Written first, so that a task runs one Python worker at a time.
+    return materialize(groups.applyInArrow(lambda group: _verified(group, percent), "a long, b long"))
+
+
+def _block_pair(a: Column, b: Column) -> Column:
+    return F.struct(F.least(a, b).cast("int").alias("block_a"), F.greatest(a, b).cast("int").alias("block_b"))
+
+
+def _links_with_first(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Compares each member with the first one of its buckets, which is block 0 and meets every other block."""
+    pairs = members.select("first", "rep").distinct()
+    stars = pairs.join(pairs.groupBy("first").agg(F.count(F.lit(1)).alias("n")), "first")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    is_first = F.col("rep") == F.col("first")
+    block = F.when(is_first, 0).otherwise(1 + F.pmod(F.xxhash64("rep"), blocks)).cast("int")
+    placed = stars.select("rep", F.col("first").alias("bucket"), F.col("rep").alias("component"), block.alias("block"), blocks.alias("blocks"))
+    met = F.when(F.col("block") == 0, F.sequence(F.lit(1), F.col("blocks"))).otherwise(F.array("block"))
+    return _compared(placed, texts, F.transform(met, lambda k: _block_pair(F.lit(0), k)), percent)
+
+
+def _links_between_components(members: DataFrame, texts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Compares members of different components in a bucket.
+
+    All but the largest component come first among the blocks, and only pairs with
+    at least one of these blocks are compared, so a bucket that is one large
+    component and a few others costs no more than the few against all.
+    """
+    known = members.join(components, F.col("rep") == F.col("node"), "left").select(
+        F.col("band").alias("bucket"), "rep", F.coalesce("component", "rep").alias("component")
+    )
+    parts = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", "component"))
+    # In a bucket of two, the only pair has been compared.
+    open_buckets = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"), largest.alias("most"))
+    open_buckets = open_buckets.where("n > 2 and parts > 1").select("bucket", "n", "most")
+    whole = F.col("n") <= BLOCK
+    few = F.when(whole, 1).otherwise(F.ceil((F.col("n") - F.col("most.n")) / BLOCK)).cast("int")
+    many = F.when(whole, 0).otherwise(F.ceil(F.col("most.n") / BLOCK)).cast("int")
+    dealt = F.xxhash64("rep")
+    outside = whole | (F.col("component") != F.col("most.component"))
+    block = F.when(outside, F.pmod(dealt, F.col("few"))).otherwise(F.col("few") + F.pmod(dealt, F.greatest("many", F.lit(1))))
+    sized = known.join(open_buckets.withColumns({"few": few, "many": many}), "bucket")
+    placed = sized.select("rep", "bucket", "component", block.cast("int").alias("block"), "few", "many")
+    met = F.sequence(F.lit(0), F.col("few") + F.when(F.col("block") < F.col("few"), F.col("many")).otherwise(0) - 1)
+    return _compared(placed, texts, F.transform(met, lambda k: _block_pair(k, F.col("block"))), percent)
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
@@ -176,21 +228,16 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     sets = materialize(filled.groupBy(*same).agg(F.min(F.struct("id", "bands")).alias("first")).select(*same, "first.*"))
 
     banded = sets.select(F.col("id").alias("rep"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    groups = materialize(connected_components(banded.join(shared, "band").select("rep", "first"), "rep", "first"))
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(sizes, "component").select(
-        F.col("node").alias("rep"), "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
-    )
+    hashed = [F.bit_xor(F.xxhash64("rep", F.lit(k))).alias(f"x{k}") for k in (0, 1)]
+    shared = banded.groupBy("band").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n"), *hashed).where("n > 1")
+    # Buckets with the same members are one.
+    buckets = shared.groupBy("first", "n", "x0", "x1").agg(F.min("band").alias("band")).select("band", "first")
+    members = materialize(banded.join(buckets, "band"))
     texts = docs.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text"))
-    paired = members.join(texts, "rep").withColumn("_pair", F.explode(_pairs_of_blocks(F.col("block"), F.col("blocks"))))
-    links = (
-        paired.select("rep", "component", "block", "text", "_pair.*")
-        .groupBy("component", "block_a", "block_b")
-        .applyInArrow(lambda group: _verified(group, percent), "a long, b long")
-    )
-    # Written first, so that a task runs one Python worker at a time.
-    found = connected_components(materialize(links))
+    texts = materialize(texts.join(members.select("rep").distinct(), "rep"))
+    near_first = _links_with_first(members, texts, percent)
+    between = _links_between_components(members, texts, connected_components(near_first), percent)
+    found = connected_components(near_first.union(between))
     whole = sets.join(found, F.col("id") == F.col("node"), "left").select(
         *[F.col(c).alias(f"_{c}") for c in same], F.coalesce("component", "id").alias("_component")
     )
