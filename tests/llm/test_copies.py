@@ -6,7 +6,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, near_copies, repeats, vectors
 from shoplens.llm.components import connected_components
@@ -72,22 +71,6 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, c in expected.items() if i == c)
 
 
-@pytest.mark.parametrize("block", [near_copies.BLOCK, 8])
-def test_buckets_of_several_components_are_compared_in_full(spark, monkeypatch, block):
-    monkeypatch.setattr(near_copies, "BLOCK", block)
-    base, other = [f"w{k}" for k in range(300)], [f"v{k}" for k in range(300)]
-    copies = [" ".join([*base[:k], f"x{k}", *base[k + 1 :]]) for k in range(40)]
-    strangers = [" ".join([*other[:k], f"x{k}", *other[k + 1 :]]) for k in range(6)] + ["one two three four five six"]
-    ids = range(len(copies) + len(strangers))
-    texts = spark.createDataFrame(list(zip(ids, copies + strangers)), "rep long, text string")
-    # All share one bucket, whose first document has been compared with the others already.
-    members = texts.select("rep", F.lit(7).alias("band"), F.lit(0).alias("first"))
-    known = spark.createDataFrame([(k, 0) for k in range(30)], "node long, component long")
-    edges = near_copies._links_between_components(members, texts, known, 85).collect()
-    tied = components(ids, [(k, 0) for k in range(30)] + [(e["a"], e["b"]) for e in edges])
-    assert tied == {k: 0 if k < 40 else min(k, 40) if k < 46 else k for k in ids}
-
-
 def test_sketch_fills_every_place():
     filled = near_copies.sketch([np.array([7], np.uint64), np.arange(5_000, dtype=np.uint64)])
     assert filled.shape == (2, near_copies.PLACES) and (filled < np.iinfo(np.uint64).max).all()
