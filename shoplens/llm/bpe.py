@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from tokenizers import Regex, normalizers, pre_tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,30 @@ def _byte_letters() -> list[str]:
 BYTE_LETTERS = _byte_letters()
 
 
+@functools.lru_cache(maxsize=1)
+def newer_letters() -> tuple[dict[int, str], dict[str, str]]:
+    """How the ``tokenizers`` library treats letters and digits newer than Python's Unicode tables.
+
+    Returns the lower case of those it has one for, and those that ``regex`` finds
+    with ``\\p{L}`` and ``\\p{N}`` but the library does not.  Each library has the
+    tables of another Unicode version, so this is asked of them, not written down.
+    """
+    unassigned = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    unknown = {}
+    for kind in (r"\p{L}", r"\p{N}"):
+        ours = "".join(regex.findall(f"{kind}+", unassigned))
+        found = pre_tokenizers.Split(Regex(f"{kind}+"), "removed", invert=True).pre_tokenize_str(ours)
+        if missing := set(ours).difference(*(part for part, _ in found)):
+            unknown[kind] = "".join(sorted(missing))
+    letters = "".join(regex.findall(r"\p{L}+", unassigned))
+    lowered = normalizers.Lowercase().normalize_str(letters)
+    return {ord(a): b for a, b in zip(letters, lowered) if a != b}, unknown
+
+
+def _any_of(letters: str) -> regex.Pattern:
+    return regex.compile(f"[{letters}]" if letters else "(?!)")
+
+
 class Vocabulary:
     """Merges, ids and the split pattern of one vocabulary file."""
 
@@ -62,7 +87,13 @@ class Vocabulary:
         strings = {i: t for t, i in (self.ids | self.special).items()}
         self.strings = pa.array([strings.get(i, "") for i in range(max(strings) + 1)])
         split = next(p["pattern"]["Regex"] for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split.replace(r"\s", SPACE))
+        split = split.replace(r"\s", SPACE)
+        self.words = regex.compile(split)
+        self.lower, unknown = newer_letters()
+        self.newer_upper, self.newer_signs = _any_of("".join(map(chr, self.lower))), _any_of("".join(unknown.values()))
+        for kind, signs in unknown.items():
+            split = split.replace(kind, f"[{kind}--[{signs}]]")
+        self.words_with_signs = regex.compile(f"(?V1){split}")
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.pairs = _PairTable(self.ranks)
         self.merged_ids = np.array([merged for _, merged in self.ranks.values()])
@@ -189,6 +220,8 @@ class Vocabulary:
         letters = piece.rstrip(SIGNS)
         if letters.isalpha():
             return [letters, piece[len(letters) :]] if len(letters) < len(piece) else [piece]
+        if not piece.isascii() and self.newer_signs.search(piece):
+            return self.words_with_signs.findall(piece)
         return self.words.findall(piece)
 
     def encode_all(self, texts: list[str | None]) -> list[list[int]]:
@@ -201,6 +234,8 @@ class Vocabulary:
                     parts[-1].append(self.special[part])
                 elif part:
                     lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                    if not lowered.isascii() and self.newer_upper.search(lowered):
+                        lowered = lowered.translate(self.lower)
                     # Python also splits at U+001C to U+001F, which the vocabulary's pattern keeps.
                     parts[-1].append(SPACES.split(lowered) if SEPARATORS.search(lowered) else lowered.split())
         if len(self.merged) > REMEMBERED:
