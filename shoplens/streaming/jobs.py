@@ -11,7 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from shoplens.functions.times import parse_time
 from shoplens.operators import clv as clv_ops
 from shoplens.operators import funnel, marketplace, stages
+from shoplens.operators.orders import is_delivered
 from shoplens.sources.schemas import CUSTOMERS, ORDER_ITEMS, SHOP_ORDERS
 from shoplens.sources.checkpoints import materialize
 from shoplens.streaming.feeds import append_facts, read_facts, run_all
@@ -42,7 +43,7 @@ ITEM_FACT_COLUMNS = ["order_id", "order_item_id", "price"]
 
 
 def ingest_order_facts(feeds: Feeds, state: str, once: bool = True) -> None:
-    """Appends each distinct order fact, item line and customer id exactly once to the state folder."""
+    """Appends each distinct order fact and item line exactly once to the state folder."""
     queries = [
         append_facts(
             feeds.orders.select(*ORDER_FACT_COLUMNS), None, f"{state}/facts/orders", f"{state}/checkpoints/orders", once
@@ -58,16 +59,6 @@ def ingest_order_facts(feeds: Feeds, state: str, once: bool = True) -> None:
                 once,
             )
         )
-    if feeds.customers is not None:
-        queries.append(
-            append_facts(
-                feeds.customers.select("customer_id"),
-                None,
-                f"{state}/facts/customers",
-                f"{state}/checkpoints/customers",
-                once,
-            )
-        )
     run_all(queries)
 
 
@@ -79,14 +70,38 @@ def item_facts(spark: SparkSession, state: str) -> DataFrame:
     return read_facts(spark, f"{state}/facts/order_items", _project(ORDER_ITEMS, ITEM_FACT_COLUMNS))
 
 
-def customer_facts(spark: SparkSession, state: str) -> DataFrame:
-    return read_facts(spark, f"{state}/facts/customers", _project(CUSTOMERS, ["customer_id"]))
-
-
 def order_funnel_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataFrame:
-    """Brings the facts up to date and returns the funnel over everything that has arrived."""
-    ingest_order_facts(Feeds(feeds.orders, None, feeds.customers), state)
-    return funnel.order_funnel(order_facts(spark, state), customer_facts(spark, state))
+    """Brings the running totals up to date and returns the funnel over everything that has arrived.
+
+    The stream's state remembers every customer, order and delivered order, so each
+    micro-batch adds only the ids that it saw first, and the funnel is the sum of these
+    few numbers.  A retried micro-batch writes its numbers again; each batch counts once.
+    """
+    steps = F.when(is_delivered(), F.array(F.lit("order"), F.lit("delivered"))).otherwise(F.array(F.lit("order")))
+    reached = feeds.orders.select(F.explode(steps).alias("step"), F.col("order_id").alias("id"))
+    seen = reached.union(feeds.customers.select(F.lit("customer"), "customer_id")).dropDuplicates(["step", "id"])
+    folder = f"{state}/funnel_totals"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy("step").agg(F.count(F.lit(1)).alias("n"))
+        new.coalesce(1).write.mode("append").parquet(f"{folder}/batch={batch_id}")
+
+    writer = seen.writeStream.option("checkpointLocation", f"{state}/checkpoints/order_funnel").foreachBatch(add)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    schema = "step string, n long, batch long"
+    log = spark.read.schema(schema).parquet(folder) if _exists(spark, folder) else spark.createDataFrame([], schema)
+    totals = log.groupBy("batch", "step").agg(F.max("n").alias("n"))
+
+    def total(step: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("step") == step, F.col("n"))), F.lit(0))
+
+    return funnel.conversion_rates(
+        totals.agg(
+            total("customer").alias("total_customers"),
+            total("order").alias("total_orders"),
+            total("delivered").alias("delivered_orders"),
+        )
+    )
 
 
 def daily_revenue_stream(spark: SparkSession, feeds: Feeds, state: str) -> DataFrame:

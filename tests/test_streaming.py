@@ -56,7 +56,9 @@ def test_streams_restart_without_counting_twice(spark, tables, tmp_path):
     batch = funnel.order_funnel(tables["shop_orders"], tables["customers"])
     assert _rows(final) == _rows(batch)
     assert first.total_orders < final.first().total_orders
-    # A third run with nothing new changes nothing.
+    # A third run with nothing new changes nothing, nor do totals that a retried micro-batch wrote again.
+    folder = f"{state}/funnel_totals/batch=0"
+    spark.read.parquet(folder).write.mode("append").parquet(folder)
     assert _rows(jobs.order_funnel_stream(spark, _feeds(spark, feed), state)) == _rows(batch)
     clv = jobs.clv_stream(spark, _feeds(spark, feed), state)
     expected = clv_ops.clv_all_orders(tables["shop_orders"], tables["order_items"], tables["customers"])
