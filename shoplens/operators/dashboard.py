@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import money_sum
@@ -10,6 +12,24 @@ from shoplens.operators.clv import customer_rows
 from shoplens.operators.orders import item_lines, order_heads
 
 UNKNOWN = "unknown"
+#: Three orders of the columns; each of the eight subsets is the beginning of one of them.
+SORTS = [("month", "customer_state", "category"), ("customer_state", "category", "month"), ("category", "month", "customer_state")]
+SUBSETS = [*(SORTS[0][:n] for n in range(4)), *(s[:n] for s in SORTS[1:] for n in (1, 2))]
+
+
+def first_in_cells(key: str) -> Column:
+    """For each subset, whether a row is the first of its key's rows that are equal in the subset's columns.
+
+    Summed over a cell of the cube, these marks count its distinct keys, though rows
+    are shuffled by the key once and not once for every subset.
+    """
+    marks = []
+    for columns in SORTS:
+        before = F.lag(F.struct(*columns)).over(Window.partitionBy(key).orderBy(*columns))
+        for subset in (s for s in SUBSETS if s == columns[: len(s)] and (s or columns == SORTS[0])):
+            changed = [before[c] != F.col(c) for c in subset]
+            marks.append(functools.reduce(Column.__or__, changed, before.isNull()))
+    return F.when(F.col(key).isNotNull(), F.array(*marks))
 
 
 def dashboard_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -30,9 +50,23 @@ def dashboard_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, pr
     dated = order_heads(orders).where(F.col("purchase_ts").isNotNull())
     month = F.trunc(F.to_date("purchase_ts"), "month").alias("month")
     lines = dated.join(people, "customer_id").select("order_id", "customer_unique_id", "customer_state", month).join(sold, "order_id")
-    return lines.cube("month", "customer_state", "category").agg(
+    lines = lines.withColumn("_order", first_in_cells("order_id"))
+    # Few rows are left of a person with very many orders before persons are brought together.
+    bought = lines.groupBy("customer_unique_id", *SORTS[0], "_order").agg(
+        F.sum("_revenue").alias("_revenue"), F.sum("_items").alias("_items"), F.count(F.lit(1)).alias("_rows")
+    )
+    bought = bought.withColumn("_person", first_in_cells("customer_unique_id"))
+    cells = [
+        F.struct(
+            *[(F.col(c) if c in subset else F.lit(None)).alias(c) for c in SORTS[0]],
+            F.when(F.col("_order")[k], F.col("_rows")).alias("_orders"),
+            F.when(F.col("_person")[k], 1).alias("_persons"),
+        )
+        for k, subset in enumerate(SUBSETS)
+    ]
+    return bought.select("_revenue", "_items", F.inline(F.array(*cells))).groupBy(*SORTS[0]).agg(
         F.coalesce(F.sum("_revenue"), F.lit(0)).cast("double").alias("revenue"),
         F.sum("_items").alias("items"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_unique_id").alias("persons"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("_persons"), F.lit(0)).alias("persons"),
     )
