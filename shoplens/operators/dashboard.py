@@ -7,29 +7,34 @@ import functools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.ids import packed_id
 from shoplens.functions.money import money_sum
 from shoplens.operators.clv import customer_rows
 from shoplens.operators.orders import item_lines, order_heads
 
 UNKNOWN = "unknown"
+IDS = {"order_id", "customer_id", "customer_unique_id", "product_id"}
 #: Three orders of the columns; each of the eight subsets is the beginning of one of them.
 SORTS = [("month", "customer_state", "category"), ("customer_state", "category", "month"), ("category", "month", "customer_state")]
 SUBSETS = [*(SORTS[0][:n] for n in range(4)), *(s[:n] for s in SORTS[1:] for n in (1, 2))]
 
 
 def first_in_cells(key: str) -> Column:
-    """For each subset, whether a row is the first of its key's rows that are equal in the subset's columns.
+    """A number whose bit k says whether a row is the first of its key's rows that are equal in the columns of subset k.
 
     Summed over a cell of the cube, these marks count its distinct keys, though rows
     are shuffled by the key once and not once for every subset.
     """
     marks = []
     for columns in SORTS:
-        before = F.lag(F.struct(*columns)).over(Window.partitionBy(key).orderBy(*columns))
+        # Single columns, as structs of them would be made before the shuffle and travel with it; they are never null.
+        around = Window.partitionBy(key).orderBy(*columns)
+        before = {c: F.lag(c).over(around) for c in columns}
         for subset in (s for s in SUBSETS if s == columns[: len(s)] and (s or columns == SORTS[0])):
             changed = [before[c] != F.col(c) for c in subset]
-            marks.append(functools.reduce(Column.__or__, changed, before.isNull()))
-    return F.when(F.col(key).isNotNull(), F.array(*marks))
+            marks.append(functools.reduce(Column.__or__, changed, before[columns[0]].isNull()))
+    bits = [F.when(mark, 1 << k).otherwise(0) for k, mark in enumerate(marks)]
+    return F.when(F.col(key).isNotNull(), functools.reduce(Column.__add__, bits))
 
 
 def dashboard_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -37,7 +42,11 @@ def dashboard_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, pr
 
     A column that a row sums over is null; missing values are ``unknown``.  Item lines are
     summed per order and category before they are spread over the eight subsets.
+    Every row passes several shuffles, mostly as ids, so these are packed first.
     """
+    orders, items, customers, products = (
+        table.withColumns({c: packed_id(c) for c in table.columns if c in IDS}) for table in (orders, items, customers, products)
+    )
     names = products.join(category_names, "product_category_name", "left")
     names = names.select("product_id", F.coalesce("product_category_name_english", "product_category_name").alias("category"))
     sold = item_lines(items, "product_id", "price").join(names, "product_id", "left")
@@ -59,8 +68,8 @@ def dashboard_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, pr
     cells = [
         F.struct(
             *[(F.col(c) if c in subset else F.lit(None)).alias(c) for c in SORTS[0]],
-            F.when(F.col("_order")[k], F.col("_rows")).alias("_orders"),
-            F.when(F.col("_person")[k], 1).alias("_persons"),
+            F.when(F.getbit("_order", F.lit(k)) == 1, F.col("_rows")).alias("_orders"),
+            F.when(F.getbit("_person", F.lit(k)) == 1, 1).alias("_persons"),
         )
         for k, subset in enumerate(SUBSETS)
     ]

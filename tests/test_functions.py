@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shoplens.functions import active_days, active_years, is_test_row, parse_time, round_half_even
+from shoplens.functions.ids import packed_id
 
 
 def test_parse_time_accepts_three_shapes_and_rejects_the_rest(spark):
@@ -57,3 +58,12 @@ def test_split_is_a_pure_function_of_the_key(spark):
     assert a == b
     share = sum(a.values()) / len(a)
     assert 0.25 < share < 0.35
+
+
+def test_packed_ids_are_short_and_differ_as_the_ids_do(spark):
+    digits = ["0" * 32, "a1" * 16, "0" * 31 + "1"]
+    others = ["", "x", "A1" * 16, "a1" * 8, "a1" * 16 + "0", "a1" * 16 + "\n", "\0" * 16, "é" * 16]
+    rows = spark.createDataFrame([(i,) for i in [*digits, *others, None]], "id string").select("id", packed_id("id").alias("packed"))
+    packed = {r["id"]: r["packed"] for r in rows.collect()}
+    assert packed.pop(None) is None and len(set(map(bytes, packed.values()))) == len(digits + others)
+    assert [bytes(packed[i]) for i in digits] == [bytes.fromhex(i) for i in digits]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shoplens.operators.dashboard import first_in_cells
 from shoplens.plans import clv_reports, order_reports
 
 JOBS = {
@@ -40,3 +41,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     df = order_reports.order_revenue(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "product_id" not in plan and "seller_id" not in plan and "shipping_limit_date" not in plan
+
+
+def test_counting_distinct_keys_of_a_cube_shuffles_no_copies_of_its_columns(spark):
+    rows = spark.createDataFrame([("a", "2018-01", "SP", "toys")], "id string, month string, customer_state string, category string")
+    plan = _plan(rows.withColumn("first", first_in_cells("id")))
+    assert plan.count("Exchange") == 1 and "struct(" not in plan
+
+
+def test_dashboard_shuffles_packed_ids(spark, sf001):
+    assert "unhex(customer_unique_id" in _plan(order_reports.dashboard_cube(spark, sf001))
